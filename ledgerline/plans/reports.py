@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ledgerline import settings
 from ledgerline.functions.dates import month_start
 from ledgerline.operators import ordering
+from ledgerline.plans import sql_parts as _sp
 from ledgerline.plans.model import SalesWarehouse
 
 
@@ -306,3 +307,117 @@ def reconcile_fact_to_source(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_rollup_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = SalesWarehouse(spark, source_dir)
     return category_year_rollup(wh.fact_with(("category",), ()))
+
+
+# ------------------------------------------------------------ reference SQL
+
+
+_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
+
+SALES_BY_MONTH_CATEGORY_COUNTRY_SQL = _sp.with_ctes(_sp.GOLD, f"""
+SELECT {_MONTH.format('f.order_date')} AS order_month, p.category, c.country,
+  CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+  count(*) AS lines
+FROM fact_sales f
+LEFT JOIN dim_products p ON f.product_key = p.product_key
+LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY ALL""")
+
+AGG_CUSTOMERS_SQL = _sp.with_ctes(_sp.GOLD, """
+SELECT f.customer_key, c.customer_number, c.country, count(DISTINCT f.order_number) AS orders,
+  CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+  count(DISTINCT f.product_key) AS products, min(f.order_date) AS first_order_date,
+  max(f.order_date) AS last_order_date
+FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY f.customer_key, c.customer_number, c.country""")
+
+_PRODUCT_TOTALS = """
+totals AS (
+  SELECT f.product_key, p.product_number, p.category, count(*) AS lines,
+    CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+    count(DISTINCT f.customer_key) AS buyers
+  FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+  GROUP BY f.product_key, p.product_number, p.category)"""
+
+AGG_PRODUCTS_SQL = _sp.with_ctes(_sp.GOLD + (_PRODUCT_TOTALS,), """
+SELECT product_key, product_number, category, lines, sales_amount, quantity, buyers,
+  CAST(dense_rank() OVER (PARTITION BY category ORDER BY sales_amount DESC NULLS LAST) AS INTEGER) AS category_rank
+FROM totals""")
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = _sp.with_ctes(_sp.GOLD + (_PRODUCT_TOTALS,), """
+SELECT * FROM (
+  SELECT category, product_key, product_number, sales_amount,
+    CAST(rank() OVER (PARTITION BY category ORDER BY sales_amount DESC) AS INTEGER) AS rnk
+  FROM totals WHERE sales_amount IS NOT NULL)
+WHERE rnk <= 3""")
+
+AGG_SALES_MONTHLY_SQL = _sp.with_ctes(_sp.GOLD, f"""
+SELECT order_month, sales_amount, quantity, orders, customers,
+  CAST(sum(sales_amount) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+    AS running_sales,
+  CAST(sales_amount - lag(sales_amount) OVER (ORDER BY order_month) AS BIGINT) AS sales_change
+FROM (
+  SELECT {_MONTH.format('order_date')} AS order_month, CAST(sum(sales_amount) AS BIGINT) AS sales_amount,
+    CAST(sum(quantity) AS BIGINT) AS quantity, count(DISTINCT order_number) AS orders,
+    count(DISTINCT customer_key) AS customers
+  FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)""")
+
+SALES_BY_COUNTRY_YEAR_SQL = _sp.with_ctes(_sp.GOLD, """
+SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS order_year,
+  CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, count(*) AS lines,
+  count(DISTINCT f.customer_key) AS customers
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1, 2""")
+
+CUSTOMER_AGE_BAND_SALES_SQL = _sp.with_ctes(_sp.GOLD, f"""
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age >= 70 THEN '70 and over' WHEN age >= 60 THEN '60-69'
+    WHEN age >= 50 THEN '50-59' WHEN age >= 40 THEN '40-49' WHEN age >= 30 THEN '30-39'
+    ELSE 'under 30' END AS age_band,
+  CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS lines,
+  count(DISTINCT customer_key) AS customers
+FROM (
+  SELECT f.sales_amount, f.customer_key,
+    year({_sp.AS_OF}) - year(c.birthdate) - CASE WHEN month({_sp.AS_OF}) < month(c.birthdate)
+      OR (month({_sp.AS_OF}) = month(c.birthdate) AND day({_sp.AS_OF}) < day(c.birthdate)) THEN 1 ELSE 0 END AS age
+  FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key)
+GROUP BY 1""")
+
+SHIPPING_LEAD_TIME_BY_MONTH_SQL = _sp.with_ctes(_sp.SILVER, f"""
+SELECT {_MONTH.format('sls_order_dt')} AS order_month, count(*) AS lines,
+  avg(sls_ship_dt - sls_order_dt) AS avg_ship_days,
+  CAST(max(sls_ship_dt - sls_order_dt) AS INTEGER) AS max_ship_days,
+  count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS shipped_before_order
+FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1""")
+
+CUSTOMER_COHORTS_SQL = _sp.with_ctes(_sp.SILVER, f"""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_offset,
+  count(*) AS customers
+FROM (
+  SELECT *, min(month) OVER (PARTITION BY sls_cust_id) AS cohort_month
+  FROM (SELECT DISTINCT sls_cust_id, {_MONTH.format('sls_order_dt')} AS month FROM silver_sales
+        WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL))
+GROUP BY 1, 2""")
+
+ORDER_SUMMARY_SQL = _sp.with_ctes(_sp.SILVER, """
+SELECT sls_ord_num, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS sales_amount,
+  CAST(sum(sls_quantity) AS BIGINT) AS quantity, count(DISTINCT sls_cust_id) AS customers,
+  min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date
+FROM silver_sales WHERE sls_ord_num IS NOT NULL GROUP BY 1""")
+
+RECONCILE_FACT_TO_SOURCE_SQL = _sp.with_ctes(_sp.GOLD, f"""
+SELECT coalesce(s.order_month, f.order_month) AS order_month,
+  CAST(coalesce(s.n, 0) AS BIGINT) AS source_lines, CAST(coalesce(s.v, 0) AS BIGINT) AS source_sales,
+  CAST(coalesce(f.n, 0) AS BIGINT) AS fact_lines, CAST(coalesce(f.v, 0) AS BIGINT) AS fact_sales,
+  CAST(coalesce(f.n, 0) - coalesce(s.n, 0) AS BIGINT) AS extra_lines
+FROM (SELECT {_MONTH.format('sls_order_dt')} AS order_month, count(*) AS n, sum(sls_sales) AS v
+      FROM silver_sales GROUP BY 1) s
+FULL JOIN (SELECT {_MONTH.format('order_date')} AS order_month, count(*) AS n, sum(sales_amount) AS v
+           FROM fact_sales GROUP BY 1) f
+ON s.order_month IS NOT DISTINCT FROM f.order_month""")
+
+SALES_ROLLUP_CATEGORY_YEAR_SQL = _sp.with_ctes(_sp.GOLD, """
+SELECT CAST(CASE grouping(category, order_year) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+  category, order_year, CAST(sum(sales_amount) AS BIGINT) AS sales_amount, count(*) AS lines
+FROM (SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, f.sales_amount
+      FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key)
+GROUP BY ROLLUP (category, order_year)""")

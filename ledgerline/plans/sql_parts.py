@@ -13,8 +13,12 @@ LOADED_AT = "TIMESTAMP '2025-01-01 00:00:00'"
 _WS = r"^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$"
 
 
+def strip_ws(col: str) -> str:
+    return f"regexp_replace({col}, '{_WS}', '', 'g')"
+
+
 def clean_text(col: str) -> str:
-    stripped = f"regexp_replace({col}, '{_WS}', '', 'g')"
+    stripped = strip_ws(col)
     return f"(CASE WHEN lower({stripped}) IN ('', 'null', 'nan', 'na') THEN NULL ELSE {stripped} END)"
 
 
@@ -37,6 +41,12 @@ def title_case(x: str) -> str:
     return f"array_to_string(list_transform({runs}, lambda w: upper(w[1]) || w[2:]), '')"
 
 
+def standard_country(col: str) -> str:
+    t = f"trim({col}, ' ')"
+    return (f"(CASE WHEN {t} IS NULL OR {t} = '' THEN 'n/a' WHEN {t} = 'DE' THEN 'Germany' "
+            f"WHEN {t} IN ('US', 'USA') THEN 'United States' ELSE {title_case(t)} END)")
+
+
 def decode(x: str, mapping: dict[str, str], default: str) -> str:
     whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
     return f"(CASE {x} {whens} ELSE '{default}' END)"
@@ -101,11 +111,7 @@ silver_demographics AS (
 
 SILVER_LOCATIONS = f"""
 silver_locations AS (
-  SELECT replace(cid, '-', '') AS cid,
-    CASE WHEN trim(cntry, ' ') IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
-         WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-         WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
-         ELSE {title_case("trim(cntry, ' ')")} END AS cntry,
+  SELECT replace(cid, '-', '') AS cid, {standard_country('cntry')} AS cntry,
     {LOADED_AT} AS dwh_create_date
   FROM erp_loc_a101)"""
 
