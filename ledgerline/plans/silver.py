@@ -30,8 +30,12 @@ def latest_customer_records(raw: DataFrame) -> DataFrame:
     An undated record counts as newest; ties fall to the smallest raw values.
     """
     dated = cleanse.drop_null_keys(raw, ["cst_id"]).withColumn("_created", customer_created(raw))
-    order = [F.col("_created").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIEBREAK]
-    return ordering.keep_latest(dated, ["cst_id"], order)
+    return ordering.keep_latest(dated, ["cst_id"], customer_order())
+
+
+def customer_order() -> list:
+    """Newest create date first (undated first of all), then smallest raw values."""
+    return [F.col("_created").desc_nulls_first()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIEBREAK]
 
 
 def customers_from_latest(latest: DataFrame, loaded_at: _dt.datetime) -> DataFrame:

@@ -30,6 +30,11 @@ def iso_date(t: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END)"
 
 
+def sales_date(col: str) -> str:
+    t = clean_text(col)
+    return f"coalesce({compact_date(t)}, {iso_date(t)})"
+
+
 def day_first_date(t: str) -> str:
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]+/[0-9]+/[0-9]{{4}}') THEN "
             f"TRY(make_date(CAST(split_part({t}, '/', 3) AS BIGINT), TRY_CAST(split_part({t}, '/', 2) AS BIGINT), "
