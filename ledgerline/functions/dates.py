@@ -6,7 +6,9 @@ text; a shape that names no calendar day (``20130230``) also gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DataType, DateType
 
 from ledgerline.functions.text import clean_text, col_of
@@ -47,10 +49,17 @@ def mixed_date(c: Column | str) -> Column:
     return F.coalesce(compact_date(c), iso_date(c))
 
 
+def day_first_or_iso_date(c: Column | str) -> Column:
+    """Day-first text, or ISO text, read as a date."""
+    return F.coalesce(day_first_date(c), iso_date(c))
+
+
 def sales_date(c: Column | str, dtype: DataType | None = None) -> Column:
     """A sales extract date: cleaned text read as compact or ISO.
 
-    A column that is already a date passes through unchanged.
+    A column that is already a date passes through unchanged.  Where the
+    cleaned text is used by several parsers, callers that care about speed
+    compute it once in a separate projection (see ``parse_text_dates``).
     """
     if isinstance(dtype, DateType):
         return col_of(c)
@@ -61,8 +70,20 @@ def customer_date(c: Column | str, dtype: DataType | None = None) -> Column:
     """A customer create date: cleaned text read day first, or ISO."""
     if isinstance(dtype, DateType):
         return col_of(c)
-    text = clean_text(c)
-    return F.coalesce(day_first_date(text), iso_date(text))
+    return day_first_or_iso_date(clean_text(c))
+
+
+def parse_text_dates(df: DataFrame, parsers: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace each text column by ``parser(cleaned text)``; date columns pass.
+
+    The cleaned texts are computed in their own projection first, so every
+    parser reads the stripped value instead of stripping it again.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = [c for c in parsers if not isinstance(types[c], DateType)]
+    cleaned = df.withColumns({f"_clean_{c}": clean_text(c) for c in texts})
+    parsed = cleaned.withColumns({c: parsers[c](F.col(f"_clean_{c}")) for c in texts})
+    return parsed.drop(*[f"_clean_{c}" for c in texts])
 
 
 def month_start(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # Whitespace removed by strip_whitespace: space, tab, newline, carriage
 # return, form feed and vertical tab.
-_WS = r"[ \t\n\r\f\x0B]"
+WHITESPACE = " \t\n\r\f\x0b"
 
 # Placeholders that mean "no value" in hand-made extracts, compared in lower case.
 NULL_TOKENS = ("", "null", "nan", "na")
@@ -27,7 +27,7 @@ def trim_spaces(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove all leading and trailing whitespace, tabs and newlines included."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+\z", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def null_if_token(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

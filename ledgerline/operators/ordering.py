@@ -127,19 +127,21 @@ def _null_safe_keys(cols: Sequence[str], prefix: str) -> dict[str, Column]:
 
 
 def dense_rank_within(df: DataFrame, groups: Sequence[str], value: str, out: str,
-                      hot_rows: int | None = None) -> DataFrame:
+                      hot_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Dense rank of ``value``, highest first and NULL last, within each group
     (a NULL group is one group); equal values share a rank.
 
     Ordinary groups use a window.  A group with more than ``hot_rows`` rows
     would fill one task, so its distinct values are numbered globally with
     ``with_ordinal`` and the rank is the ordinal minus the group's first one.
+    ``hot`` may list the hot groups up front (for example from a dimension
+    that bounds the group sizes) so that ``df`` is not evaluated twice.
     """
     from ledgerline.operators import joins
 
     hot_rows = hot_rows if hot_rows is not None else session.hot_key_rows(df.sparkSession)
     order = F.col(value).desc_nulls_last()
-    hot = skew.hot_keys(df, groups, hot_rows)
+    hot = skew.hot_keys(df, groups, hot_rows) if hot is None else hot
     if hot.isEmpty():
         return df.withColumn(out, F.dense_rank().over(Window.partitionBy(*groups).orderBy(order)))
     hot_part, cold_part = skew.split_by_keys(df, groups, hot)

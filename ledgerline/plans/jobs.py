@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -54,24 +55,26 @@ def write_layer(layer: str, warehouse_root: str, run_id: str,
     """
     root = layer_root(warehouse_root, layer)
     base = tables.run_path(root, run_id)
-    report = []
-    spark = None
-    for name, df in frames.items():
-        spark = df.sparkSession
-        started = time.monotonic()
-        try:
-            observation = Observation(f"{layer}_{name}_{run_id}")
-            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            observed.write.mode("overwrite").parquet(f"{base}/{name}")
-            rows = int(observation.get["rows"])
-        except Exception as exc:
-            raise LoadError(layer, name, exc) from exc
-        report.append((layer, name, rows, time.monotonic() - started))
-    if spark is not None:
-        tables.commit(spark, root, run_id)
+    if not frames:
+        return []
+    # The tables of a layer are independent, so their write jobs are submitted
+    # together and Spark runs their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(_write_one, layer, name, df, f"{base}/{name}")
+                   for name, df in frames.items()}
+        report = []
+        for name, future in futures.items():
+            report += future.result()
+    tables.commit(next(iter(frames.values())).sparkSession, root, run_id)
     return report
 
 
+def create_layers(spark: SparkSession, warehouse_root: str) -> None:
+    """Set up every layer folder of a warehouse; existing layers are kept."""
+    for layer in (EXTRACTS, BRONZE, SILVER, QUALITY, GOLD):
+        tables.create_table_root(spark, layer_root(warehouse_root, layer))
+
+
 def layer_committed(spark: SparkSession, warehouse_root: str, layer: str, run_id: str) -> bool:
     return tables.current_run(spark, layer_root(warehouse_root, layer)) == run_id
 
@@ -180,9 +183,12 @@ def publish_gold_layer(spark: SparkSession, warehouse_root: str, run_id: str,
     wh = silver_warehouse(spark, warehouse_root, as_of)
     root = layer_root(warehouse_root, GOLD)
     base = tables.run_path(root, run_id)
-    report = []
-    for name, build in (("dim_customers", lambda: wh.dim_customers), ("dim_products", lambda: wh.dim_products)):
-        report += _write_one(GOLD, name, build(), f"{base}/{name}")
+    session.ensure_checkpoint_dir(spark)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [pool.submit(lambda n=name, b=build: _write_one(GOLD, n, b(), f"{base}/{n}"))
+                   for name, build in (("dim_customers", lambda: wh.dim_customers),
+                                       ("dim_products", lambda: wh.dim_products))]
+        report = [row for future in futures for row in future.result()]
     dim_c = spark.read.parquet(f"{base}/dim_customers")
     dim_p = spark.read.parquet(f"{base}/dim_products")
     fact = gold.build_fact_sales(wh.silver_sales, dim_p, dim_c)
@@ -260,15 +266,19 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
     the quality report and publish gold.  Layers already committed under
     ``run_id`` are skipped, so a stopped refresh resumes where it stopped.
     Returns one row per stored table with its layer and row count."""
+    create_layers(spark, warehouse_root)
     extracts_root = layer_root(warehouse_root, EXTRACTS)
     if not layer_committed(spark, warehouse_root, EXTRACTS, run_id):
         target = tables.run_path(extracts_root, run_id)
         src = ex.Extracts(spark, source_dir, fmt)
         normalized = {ex.SALES: normalized_sales_extract(src.read(ex.SALES)),
                       ex.CUSTOMERS: normalized_customer_extract(src.read(ex.CUSTOMERS))}
-        for table in ex.TABLES:
+        def copy(table: str) -> None:
             df = normalized[table] if table in normalized else src.read(table)
             df.write.mode("overwrite").parquet(ex.extract_path(target, table))
+
+        with ThreadPoolExecutor(max_workers=len(ex.TABLES)) as pool:
+            list(pool.map(copy, ex.TABLES))
         tables.commit(spark, extracts_root, run_id)
     normalized_dir = tables.table_path(spark, extracts_root)
     if not layer_committed(spark, warehouse_root, BRONZE, run_id):

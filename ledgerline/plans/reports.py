@@ -13,9 +13,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerline import settings
+from ledgerline import session, settings
 from ledgerline.functions.dates import month_start
-from ledgerline.operators import ordering
+from ledgerline.operators import ordering, skew
 from ledgerline.plans import sql_parts as _sp
 from ledgerline.plans.model import SalesWarehouse
 
@@ -68,7 +68,11 @@ def product_totals(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Product totals with the dense rank of sales within the category."""
     totals = product_totals(fact, dim_products)
-    ranked = ordering.dense_rank_within(totals, ["category"], "sales_amount", "category_rank")
+    # A category holds at most as many sold products as the dimension lists,
+    # so hot categories are found on the (stored) dimension, not the fact.
+    hot = skew.hot_keys(dim_products.select("category"), ["category"],
+                        session.hot_key_rows(fact.sparkSession)).select("category")
+    ranked = ordering.dense_rank_within(totals, ["category"], "sales_amount", "category_rank", hot=hot)
     return ranked.select("product_key", "product_number", "category", "lines", "sales_amount",
                          "quantity", "buyers", F.col("category_rank").cast("int").alias("category_rank"))
 
@@ -91,6 +95,8 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
 
     The window runs over one row per month, a calendar-bounded set.
     """
+    # Both distinct counts share one Expand; the partial aggregation then runs
+    # on (month, value), so a busy month never meets in a single task.
     monthly = (fact.where(F.col("order_date").isNotNull())
                .groupBy(month_start("order_date").alias("order_month"))
                .agg(_sum_long("sales_amount").alias("sales_amount"),

@@ -15,6 +15,8 @@ from ledgerline.functions import codes, dates, text
 from ledgerline.operators import cleanse, ordering
 
 # Raw customer columns that break ties between records of one id dated alike.
+SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status",
                      "cst_gndr", "cst_create_date")
 
@@ -29,7 +31,8 @@ def latest_customer_records(raw: DataFrame) -> DataFrame:
 
     An undated record counts as newest; ties fall to the smallest raw values.
     """
-    dated = cleanse.drop_null_keys(raw, ["cst_id"]).withColumn("_created", customer_created(raw))
+    dated = cleanse.drop_null_keys(raw, ["cst_id"]).withColumn("_created", F.col("cst_create_date"))
+    dated = dates.parse_text_dates(dated, {"_created": dates.day_first_or_iso_date})
     return ordering.keep_latest(dated, ["cst_id"], customer_order())
 
 
@@ -75,10 +78,9 @@ def cleanse_sales(raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
 
     Both measure repairs read the raw values, so they share one projection.
     """
-    types = {f.name: f.dataType for f in raw.schema.fields}
-    out = raw.select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id",
-        *[dates.sales_date(c, types[c]).alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+    parsed = dates.parse_text_dates(raw, {c: dates.mixed_date for c in SALES_DATES})
+    out = parsed.select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", *SALES_DATES,
         cleanse.repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
         cleanse.repaired_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"))

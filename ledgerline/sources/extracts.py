@@ -104,4 +104,21 @@ class Extracts:
         return extract_path(self.source_dir, table, self.fmt)
 
     def read(self, table: str) -> DataFrame:
-        return read_extract(self.spark, self.path(table), table, self.fmt)
+        df = read_extract(self.spark, self.path(table), table, self.fmt)
+        return spread(df) if table == SALES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the session has cores.
+
+    The order-line extract is the one large table; one big file holds one
+    split per row group, which would leave every core but one idle.  Rows are
+    dealt round-robin, which names no column, so column pruning still reaches
+    the scan (Spark sorts each split first to keep a retried task's output
+    identical).  A delivery of many files already has enough splits and is
+    left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -36,6 +36,11 @@ def _commit_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
+def create_table_root(spark: SparkSession, root: str) -> None:
+    """Create an empty commit log under ``root`` if it has none; harmless if it exists."""
+    spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("append").json(_commit_path(root))
+
+
 def commit(spark: SparkSession, root: str, run_id: str) -> None:
     """Make ``run_id`` the current run of ``root``."""
     record = spark.createDataFrame([(time.time_ns(), run_id)], _COMMIT_SCHEMA)

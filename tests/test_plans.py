@@ -12,10 +12,23 @@ def test_narrow_silver_tables_do_not_shuffle(spark):
     source = oracle.data_dir("sf0.001")
     for build in (layers.silver_sales, layers.silver_demographics, layers.silver_locations, layers.silver_categories):
         text = plan_text(build(spark, source))
-        assert "Exchange" not in text, build.__name__
+        # No operator asks for a shuffle; the only exchange allowed is the
+        # spread of an order-line extract that arrived in too few splits.
+        assert "ENSURE_REQUIREMENTS" not in text, build.__name__
         assert "PythonUDF" not in text and "EvalPython" not in text
 
 
+def test_spread_only_when_under_split(spark, scratch):
+    from ledgerline.sources import extracts as ex
+    source = oracle.data_dir("sf0.001")
+    cores = spark.sparkContext.defaultParallelism
+    one_file = ex.Extracts(spark, source).read(ex.SALES)
+    assert one_file.rdd.getNumPartitions() >= cores
+    many = spark.read.parquet(f"{source}/{ex.SALES}.parquet").repartition(cores * 2)
+    many.write.parquet(f"{scratch}/{ex.SALES}.parquet")
+    assert "REPARTITION_BY_NUM" not in plan_text(ex.Extracts(spark, scratch).read(ex.SALES))
+
+
 def test_flagship_reads_only_needed_columns(spark):
     source = oracle.data_dir("sf0.001")
     df = reports.sales_by_month_category_country(spark, source)
