@@ -7,10 +7,11 @@ the same result in DuckDB SQL over the raw extracts.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline import settings
+from ledgerline import session, settings
 from ledgerline.functions import codes, dates, text
 from ledgerline.operators import quality
 from ledgerline.plans import sql_parts as sp
@@ -178,12 +179,8 @@ DATE_COLUMNS = {
 }
 
 
-def extract_violations(raw: DataFrame, table: str, width: int = settings.TEXT_WIDTH) -> DataFrame:
-    """Per-row violations of one extract, exploded to one row each.
-
-    Checks are evaluated in one projection per row, so the scan is read once
-    and nothing shuffles.
-    """
+def violation_array(table: str, width: int = settings.TEXT_WIDTH):
+    """Column: the array of (column_name, value, reason) violations of a raw row."""
     found = []
     for col in TEXT_COLUMNS.get(table, ()):
         found.append(F.when(F.char_length(col) > width, F.struct(
@@ -192,11 +189,24 @@ def extract_violations(raw: DataFrame, table: str, width: int = settings.TEXT_WI
         bad = text.clean_text(col).isNotNull() & parser(col).isNull()
         found.append(F.when(bad, F.struct(
             F.lit(col).alias("column_name"), F.col(col).alias("value"), F.lit("bad_date").alias("reason"))))
-    issues = F.filter(F.array(*found), lambda s: s.isNotNull())
-    return (raw.select(F.explode(issues).alias("_v"))
+    return F.filter(F.array(*found), lambda s: s.isNotNull())
+
+
+def extract_violations(raw: DataFrame, table: str, width: int = settings.TEXT_WIDTH) -> DataFrame:
+    """Per-row violations of one extract, exploded to one row each.
+
+    Checks are evaluated in one projection per row, so the scan is read once
+    and nothing shuffles.
+    """
+    return (raw.select(F.explode(violation_array(table, width)).alias("_v"))
             .select(F.lit(table).alias("table_name"), "_v.column_name", "_v.value", "_v.reason"))
 
 
+def valid_rows(raw: DataFrame, table: str, width: int = settings.TEXT_WIDTH) -> DataFrame:
+    """The rows of an extract with no violation, unchanged."""
+    return raw.where(F.size(violation_array(table, width)) == 0)
+
+
 def validation_failures(wh: SalesWarehouse) -> DataFrame:
     out = None
     for table in TEXT_COLUMNS:
@@ -205,9 +215,70 @@ def validation_failures(wh: SalesWarehouse) -> DataFrame:
     return out
 
 
+def quarantine_extracts(spark: SparkSession, source_dir: str, target_root: str) -> None:
+    """Store the violations as ``<target>/quarantine`` and the rows without any
+    as ``<target>/valid/<table>``, so the clean rows stay loadable."""
+    wh = SalesWarehouse(spark, source_dir)
+    outputs = {f"{target_root}/quarantine": validation_failures(wh)}
+    for table in ex.TABLES:
+        raw = wh.raw(table)
+        outputs[f"{target_root}/valid/{table}"] = valid_rows(raw, table) if table in TEXT_COLUMNS else raw
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(item[0]), outputs.items()))
+
+
 def validate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw values that would not fit the typed warehouse columns, with a reason."""
-    return validation_failures(SalesWarehouse(spark, source_dir))
+    """Quarantine raw values that would not fit the typed warehouse columns,
+    with a reason; returns the stored quarantine table."""
+    target = session.scratch_path(spark, "quarantine")
+    quarantine_extracts(spark, source_dir, target)
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def orphan_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category ids of product versions that the lookup does not list, with
+    the number of versions and of current versions carrying each."""
+    lookup = categories.select(F.col("id").alias("_id")).distinct()
+    small = F.broadcast(lookup) if lookup.count() <= session.broadcast_rows(products.sparkSession) else lookup
+    missing = products.join(small, products["cat_id"] == small["_id"], "left_anti")
+    return missing.groupBy("cat_id").agg(
+        F.count(F.lit(1)).alias("product_versions"),
+        F.count(F.when(F.col("prd_end_dt").isNull(), 1)).alias("current_versions"))
+
+
+def orphan_category_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product category ids missing from the category lookup."""
+    wh = SalesWarehouse(spark, source_dir)
+    return orphan_categories(wh.silver_products, wh.silver_categories)
+
+
+def match_coverage(customers: DataFrame, erp: DataFrame, source: str) -> DataFrame:
+    """How one ERP source matches CRM customers by customer number.
+
+    Both sides are first reduced to one row per key, so the joins that follow
+    are one-to-one and no key, however frequent, meets in a single task.
+    """
+    crm = customers.where(F.col("cst_key").isNotNull()).groupBy(F.col("cst_key").alias("key")).agg(
+        F.count(F.lit(1)).alias("_crm"))
+    ids = erp.where(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("key")).agg(F.count(F.lit(1)).alias("_erp"))
+    both = crm.join(ids, "key", "full")
+    return both.agg(
+        F.sum(F.coalesce("_crm", F.lit(0))).alias("customers"),
+        F.sum(F.when(F.col("_erp").isNotNull(), F.col("_crm")).otherwise(0)).alias("matched"),
+        F.sum(F.when(F.col("_erp").isNull(), F.col("_crm")).otherwise(0)).alias("unmatched"),
+        F.count(F.when(F.col("_crm").isNull(), 1)).alias("erp_only_ids"),
+        F.count(F.when(F.col("_erp") > 1, 1)).alias("repeated_ids"),
+    ).select(F.lit(source).alias("source"), *[F.col(c).cast("bigint").alias(c) for c in
+                                              ("customers", "matched", "unmatched", "erp_only_ids", "repeated_ids")])
+
+
+def erp_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each ERP source, CRM customers matched and unmatched, ERP-only ids
+    and repeated ids, after both sides' keys are conformed."""
+    wh = SalesWarehouse(spark, source_dir)
+    customers = wh.silver_customers.select("cst_key")
+    return (match_coverage(customers, wh.silver_demographics, ex.DEMOGRAPHICS)
+            .unionByName(match_coverage(customers, wh.silver_locations, ex.LOCATIONS)))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -320,3 +391,25 @@ VALIDATE_EXTRACTS_SQL = "\nUNION ALL\n".join(
     [_too_long(table, col) for table, cols in TEXT_COLUMNS.items() for col in cols]
     + [_bad_customer_date()]
     + [_bad_sales_date(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")])
+
+ORPHAN_CATEGORY_PRODUCTS_SQL = sp.with_ctes(sp.SILVER, """
+SELECT cat_id, count(*) AS product_versions, count(*) FILTER (WHERE prd_end_dt IS NULL) AS current_versions
+FROM silver_products p
+WHERE NOT EXISTS (SELECT 1 FROM silver_categories g WHERE g.id = p.cat_id)
+GROUP BY cat_id""")
+
+
+def _coverage_sql(source: str, cte: str) -> str:
+    return f"""
+SELECT '{source}' AS source,
+  CAST(coalesce(sum(c.n), 0) AS BIGINT) AS customers,
+  CAST(coalesce(sum(c.n) FILTER (WHERE e.n IS NOT NULL), 0) AS BIGINT) AS matched,
+  CAST(coalesce(sum(c.n) FILTER (WHERE e.n IS NULL), 0) AS BIGINT) AS unmatched,
+  count(*) FILTER (WHERE c.n IS NULL) AS erp_only_ids,
+  count(*) FILTER (WHERE e.n > 1) AS repeated_ids
+FROM (SELECT cst_key AS k, count(*) AS n FROM silver_customers WHERE cst_key IS NOT NULL GROUP BY 1) c
+FULL JOIN (SELECT cid AS k, count(*) AS n FROM {cte} WHERE cid IS NOT NULL GROUP BY 1) e ON c.k = e.k"""
+
+
+ERP_MATCH_COVERAGE_SQL = sp.with_ctes(sp.SILVER, _coverage_sql(ex.DEMOGRAPHICS, "silver_demographics")
+                                      + "\nUNION ALL" + _coverage_sql(ex.LOCATIONS, "silver_locations"))

@@ -138,3 +138,20 @@ def test_load_report_rows_and_totals(spark):
         assert all(r["seconds"] >= 0 for r in parts)
     raw_sales = spark.read.parquet(f"{source}/crm_sales_details.parquet").count()
     assert report[("bronze", ex.SALES)]["rows"] == raw_sales == report[("silver", ex.SALES)]["rows"]
+
+
+def test_quarantine_keeps_clean_rows_loadable(spark, scratch):
+    from ledgerline.plans import checks
+    source = oracle.data_dir("odd")
+    checks.quarantine_extracts(spark, source, scratch)
+    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert bad.count() > 0
+    for table in ex.TABLES:
+        raw = spark.read.parquet(ex.extract_path(source, table))
+        valid = ex.read_extract(spark, f"{scratch}/valid/{table}", table)
+        if table not in checks.TEXT_COLUMNS:
+            assert valid.count() == raw.count()
+            continue
+        flagged = checks.violation_array(table)
+        assert valid.count() == raw.where(F.size(flagged) == 0).count()
+        assert valid.where(F.size(flagged) > 0).count() == 0
