@@ -281,7 +281,7 @@ def erp_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
             .unionByName(match_coverage(customers, wh.silver_locations, ex.LOCATIONS)))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements of the same results
 
 CHECK_PRIMARY_KEY_SQL = """
 SELECT cst_id, count(*) AS row_count FROM crm_cust_info GROUP BY cst_id

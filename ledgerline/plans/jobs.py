@@ -355,7 +355,7 @@ def collation_product_keys(spark: SparkSession, source_dir: str, collation: str
     return ordering.assign_surrogate_key(current, "product_key", order)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements of the same results
 
 NORMALIZE_EXTRACT_DATES_SQL = f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, {sp.sales_date('sls_order_dt')} AS sls_order_dt,

@@ -315,7 +315,7 @@ def sales_rollup_category_year(spark: SparkSession, source_dir: str) -> DataFram
     return category_year_rollup(wh.fact_with(("category",), ()))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements of the same results
 
 
 _MONTH = "CAST(date_trunc('month', {}) AS DATE)"

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the warehouse rules independently of Spark.
 
-The reference SQL constants of the query modules are assembled from these
+The ``*_SQL`` constants of the query modules are assembled from these
 pieces.  They read the six extracts as tables named after them and serve as a
 test oracle: an independent statement of each rule, run by another engine.
 """

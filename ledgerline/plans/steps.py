@@ -208,7 +208,7 @@ def lookup_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("sls_cust_id").alias("customer_id"), "product_key", "customer_key")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements of the same results
 
 DROP_NULL_KEYS_SQL = "SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL"
 

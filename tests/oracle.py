@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare it with a DataFrame."""
+"""Helpers that run a DuckDB statement and compare its rows with a DataFrame."""
 
 from __future__ import annotations
 

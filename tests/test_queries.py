@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB on the
+"""Every query with a DuckDB statement beside it gives the same rows as DuckDB on the
 table copies with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -14,7 +14,7 @@ CASES = [(mod, name[:-4].lower()) for mod in MODULES for name in dir(mod)
 
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[n for _, n in CASES])
-def test_query_matches_reference_sql(spark, mod, name):
+def test_query_matches_its_sql(spark, mod, name):
     source = oracle.data_dir("odd")
     oracle.assert_same_rows(getattr(mod, name)(spark, source), source, getattr(mod, name.upper() + "_SQL"))
 
