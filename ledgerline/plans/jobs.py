@@ -69,10 +69,41 @@ def write_layer(layer: str, warehouse_root: str, run_id: str,
     return report
 
 
+SETUP_RUN = "setup"
+
+
+def empty_layer_tables(spark: SparkSession) -> dict[str, dict[str, DataFrame]]:
+    """Empty bronze and silver tables with their typed schemas.
+
+    Silver schemas are those the cleansing produces from empty extracts, so
+    they can never drift from the code that fills them.
+    """
+    bronze = {t: spark.createDataFrame([], ex.SCHEMAS[t]) for t in ex.TABLES}
+    model = SalesWarehouse(spark, raw=bronze)
+    silver = {t: spark.createDataFrame([], df.schema) for t, df in (
+        (ex.CUSTOMERS, model.silver_customers), (ex.PRODUCTS, silver_products_schema_source(model)),
+        (ex.SALES, model.silver_sales), (ex.DEMOGRAPHICS, model.silver_demographics),
+        (ex.LOCATIONS, model.silver_locations), (ex.CATEGORIES, model.silver_categories))}
+    return {BRONZE: bronze, SILVER: silver}
+
+
+def silver_products_schema_source(model: SalesWarehouse) -> DataFrame:
+    """The silver product table built without the version-range step, which
+    needs data to run; the columns and types are the same."""
+    from ledgerline.plans import silver
+    raw = model.raw(ex.PRODUCTS).withColumn("prd_end_dt", F.col("prd_start_dt"))
+    return silver.cleanse_products_columns(raw, model.loaded_at)
+
+
 def create_layers(spark: SparkSession, warehouse_root: str) -> None:
-    """Set up every layer folder of a warehouse; existing layers are kept."""
+    """Set up every layer of a warehouse.  A layer with no committed run gets
+    empty typed tables, so readers of a new warehouse see tables, not errors;
+    existing layers are kept."""
     for layer in (EXTRACTS, BRONZE, SILVER, QUALITY, GOLD):
         tables.create_table_root(spark, layer_root(warehouse_root, layer))
+    for layer, frames in empty_layer_tables(spark).items():
+        if tables.current_run(spark, layer_root(warehouse_root, layer)) is None:
+            write_layer(layer, warehouse_root, SETUP_RUN, frames)
 
 
 def layer_committed(spark: SparkSession, warehouse_root: str, layer: str, run_id: str) -> bool:
@@ -107,7 +138,11 @@ def rewrite_extract_dates(spark: SparkSession, source_dir: str, target_dir: str,
     outputs = {ex.SALES: normalized_sales_extract(src.read(ex.SALES)),
                ex.CUSTOMERS: normalized_customer_extract(src.read(ex.CUSTOMERS))}
     for table, df in outputs.items():
-        df.write.mode("errorifexists").parquet(ex.extract_path(target_dir, table, "parquet"))
+        path = ex.extract_path(target_dir, table, fmt)
+        if fmt == "csv":
+            csv.write_csv(df, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
 
 
 def sales_with_typed_dates(normalized: DataFrame) -> DataFrame:

@@ -64,12 +64,18 @@ def cleanse_products(raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     """Product versions with split keys, repaired cost, decoded line and
     end dates rebuilt from the next version's start (on the full raw key)."""
     ranged = ordering.derive_validity(raw, ["prd_key"], "prd_start_dt", ["prd_id"], "_valid_to")
+    return cleanse_products_columns(ranged.drop("prd_end_dt").withColumnRenamed("_valid_to", "prd_end_dt"),
+                                    loaded_at)
+
+
+def cleanse_products_columns(ranged: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+    """Silver product columns from raw versions whose ``prd_end_dt`` is already rebuilt."""
     split = cleanse.split_composite_key(ranged, "prd_key", 5, "cat_id", "_short_key")
     out = split.select(
         "prd_id", "cat_id", F.col("_short_key").alias("prd_key"), "prd_nm",
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         codes.lookup(F.upper(text.trim_spaces("prd_line")), codes.PRODUCT_LINE, codes.MISSING).alias("prd_line"),
-        "prd_start_dt", F.col("_valid_to").alias("prd_end_dt"))
+        "prd_start_dt", "prd_end_dt")
     return cleanse.stamp_load_time(out, loaded_at)
 
 

@@ -155,3 +155,27 @@ def test_quarantine_keeps_clean_rows_loadable(spark, scratch):
         flagged = checks.violation_array(table)
         assert valid.count() == raw.where(F.size(flagged) == 0).count()
         assert valid.where(F.size(flagged) > 0).count() == 0
+
+
+def test_new_warehouse_has_empty_typed_tables(spark, scratch):
+    jobs.create_layers(spark, scratch)
+    bronze = jobs.read_layer(spark, scratch, jobs.BRONZE, ex.SALES)
+    assert bronze.count() == 0 and bronze.schema == ex.SCHEMAS[ex.SALES]
+    silver = jobs.read_layer(spark, scratch, jobs.SILVER, ex.PRODUCTS)
+    assert silver.count() == 0
+    assert [f.name for f in silver.schema.fields] == [
+        "prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt",
+        "dwh_create_date"]
+    jobs.create_layers(spark, scratch)
+    assert tables.current_run(spark, jobs.layer_root(scratch, jobs.BRONZE)) == jobs.SETUP_RUN
+
+
+def test_csv_extract_dates_rewritten_as_csv(spark, scratch):
+    source = oracle.data_dir("sf0.001")
+    csv_dir = os.path.join(scratch, "csv")
+    for table in (ex.SALES, ex.CUSTOMERS):
+        csv.write_csv(ex.Extracts(spark, source).read(table), ex.extract_path(csv_dir, table, "csv"))
+    out = os.path.join(scratch, "out")
+    jobs.rewrite_extract_dates(spark, csv_dir, out, fmt="csv")
+    rewritten = ex.read_extract(spark, ex.extract_path(out, ex.SALES, "csv"), ex.SALES, "csv")
+    oracle.assert_same_rows(jobs.sales_with_typed_dates(rewritten), source, jobs.NORMALIZE_EXTRACT_DATES_SQL)
