@@ -68,11 +68,12 @@ def check_date_range(spark: SparkSession, source_dir: str,
 
 
 def dimension_key_repeats(dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Natural keys that occur in more than one dimension row."""
+    """Natural keys that occur in more than one dimension row, and a NULL
+    natural key whenever one occurs."""
     cust = quality.check_primary_key(dim_customers.select(F.col("customer_id").cast("string").alias("natural_key")),
-                                     ["natural_key"]).where(F.col("row_count") > 1)
+                                     ["natural_key"])
     prod = quality.check_primary_key(dim_products.select(F.col("product_number").alias("natural_key")),
-                                     ["natural_key"]).where(F.col("row_count") > 1)
+                                     ["natural_key"])
     return (cust.select(F.lit("customers").alias("dimension"), "natural_key", "row_count")
             .unionByName(prod.select(F.lit("products").alias("dimension"), "natural_key", "row_count")))
 
@@ -314,9 +315,10 @@ WHERE bdate < DATE '1924-01-01' OR bdate > {sp.AS_OF}""")
 
 CHECK_DIMENSION_KEYS_SQL = sp.with_ctes(sp.GOLD, """
 SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS row_count
-FROM dim_customers GROUP BY customer_id HAVING count(*) > 1
+FROM dim_customers GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
 UNION ALL
-SELECT 'products', product_number, count(*) FROM dim_products GROUP BY product_number HAVING count(*) > 1""")
+SELECT 'products', product_number, count(*) FROM dim_products GROUP BY product_number
+HAVING count(*) > 1 OR product_number IS NULL""")
 
 CHECK_ORPHAN_FACTS_SQL = sp.with_ctes(sp.GOLD, """
 SELECT 'product' AS missing, count(*) FILTER (WHERE product_key IS NULL) AS lines FROM fact_sales

@@ -97,3 +97,17 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     """Sales fact: every silver line, natural keys swapped for surrogate keys;
     orphans keep a NULL key and fan-out repeats a line per matching dimension row."""
     return fact_columns(keyed_sales(sales, dim_products, dim_customers))
+
+
+def attach_attributes(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+                      product_cols: tuple[str, ...] = (), customer_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Published fact rows with chosen dimension attributes, matched on the
+    surrogate keys (unique in each dimension, so no row is multiplied)."""
+    out = fact
+    if product_cols:
+        prod = dim_products.select(F.col("product_key").alias("_pk"), *product_cols)
+        out = joins.balanced_join(out, prod, ["product_key"], ["_pk"], "left").drop("_pk")
+    if customer_cols:
+        cust = dim_customers.select(F.col("customer_key").alias("_ck"), *customer_cols)
+        out = joins.balanced_join(out, cust, ["customer_key"], ["_ck"], "left").drop("_ck")
+    return out

@@ -327,6 +327,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
     return stored_table_counts(spark, warehouse_root)
 
 
+def published_warehouse(spark: SparkSession, warehouse_root: str,
+                        as_of: _dt.date = settings.DEFAULT_AS_OF) -> SalesWarehouse:
+    """The model over the committed gold layer; reports built on it read the
+    stored dimensions and fact instead of rebuilding them."""
+    gold_tables = {t: read_layer(spark, warehouse_root, GOLD, t) for t in GOLD_TABLES}
+    return SalesWarehouse.from_gold(spark, gold_tables["dim_customers"], gold_tables["dim_products"],
+                                    gold_tables["fact_sales"], as_of)
+
+
 def stored_table_counts(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Row counts of every stored bronze, silver and gold table (parquet footers)."""
     out = None

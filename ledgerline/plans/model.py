@@ -82,9 +82,22 @@ class SalesWarehouse:
     def fact_sales(self) -> DataFrame:
         return gold.build_fact_sales(self.silver_sales, self.dim_products, self.dim_customers)
 
+    @classmethod
+    def from_gold(cls, spark: SparkSession, dim_customers: DataFrame, dim_products: DataFrame,
+                  fact_sales: DataFrame, as_of: _dt.date = settings.DEFAULT_AS_OF) -> "SalesWarehouse":
+        """A model over already published gold tables, for reports that should
+        not rebuild the dimensions."""
+        wh = cls(spark, as_of=as_of)
+        wh.dim_customers, wh.dim_products, wh.fact_sales = dim_customers, dim_products, fact_sales
+        wh._published = True
+        return wh
+
     def fact_with(self, product_cols: tuple[str, ...] = (),
                   customer_cols: tuple[str, ...] = ()) -> DataFrame:
         """Fact rows carrying the named dimension attributes."""
+        if getattr(self, "_published", False):
+            return gold.attach_attributes(self.fact_sales, self.dim_products, self.dim_customers,
+                                          tuple(product_cols), tuple(customer_cols))
         return gold.fact_with_attributes(self.silver_sales, self.dim_products, self.dim_customers,
                                          tuple(product_cols), tuple(customer_cols))
 

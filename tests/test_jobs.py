@@ -179,3 +179,14 @@ def test_csv_extract_dates_rewritten_as_csv(spark, scratch):
     jobs.rewrite_extract_dates(spark, csv_dir, out, fmt="csv")
     rewritten = ex.read_extract(spark, ex.extract_path(out, ex.SALES, "csv"), ex.SALES, "csv")
     oracle.assert_same_rows(jobs.sales_with_typed_dates(rewritten), source, jobs.NORMALIZE_EXTRACT_DATES_SQL)
+
+
+def test_reports_over_published_gold_match(spark, scratch):
+    from ledgerline.plans import reports
+    source = oracle.data_dir("odd")
+    jobs.refresh_warehouse(spark, source, scratch, "r1")
+    wh = jobs.published_warehouse(spark, scratch)
+    oracle.assert_same_rows(reports.sales_by_month_category_country_report(wh.fact_with(("category",), ("country",))),
+                            source, reports.SALES_BY_MONTH_CATEGORY_COUNTRY_SQL)
+    oracle.assert_same_rows(reports.product_performance(wh.fact_sales, wh.dim_products), source,
+                            reports.AGG_PRODUCTS_SQL)
