@@ -11,8 +11,8 @@ WHITESPACE = " \t\n\r\f\x0b"
 # Placeholders that mean "no value" in hand-made extracts, compared in lower case.
 NULL_TOKENS = ("", "null", "nan", "na")
 
-# One word or one run of separators: PostgreSQL-style title case starts a
-# word after any character that is not a letter or a digit.
+# One word or one run of separators: title case starts a word after any
+# character that is not a letter or a digit.
 _WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
 
