@@ -44,9 +44,14 @@ def with_ordinal(df: DataFrame, name: str, order: Sequence[Column],
     its offset, which is broadcast back.
     """
     session.ensure_checkpoint_dir(df.sparkSession)
-    order = list(order) + [_tiebreak(df).asc()]
-    parted = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # Rows equal in every column share the sort key and hash; a per-row value
+    # taken once before the shuffle still spreads such copies over partitions
+    # (copies are interchangeable, so their mutual order does not matter).
+    spread = df.withColumn("_spread", F.monotonically_increasing_id())
+    order = list(order) + [_tiebreak(df).asc(), F.col("_spread").asc()]
+    parted = spread.repartitionByRange(partitions, *order) if partitions else spread.repartitionByRange(*order)
     tagged = (parted.sortWithinPartitions(*order)
+              .drop("_spread")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -52,3 +52,13 @@ def test_dense_rank_within_hot_groups_matches_window(spark):
     want = df.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
     got = ordering.dense_rank_within(df, ["g"], "v", "r", hot_rows=50)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_ordinal_spreads_exact_copies(spark):
+    # A third of the rows are one repeated row; they must not all land in one partition.
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "a long, b string")
+    numbered = ordering.with_ordinal(df, "n", [F.col("a").asc(), F.col("b").asc()], partitions=6)
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 9001))
+    sizes = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 3000
