@@ -38,11 +38,6 @@ def _any_null(cols: Sequence[str]):
     return cond
 
 
-def at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; no task reads past ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
-
-
 def balanced_join(left: DataFrame, right: DataFrame, left_on: Sequence[str],
                   right_on: Sequence[str], how: str = "left", *,
                   broadcast_rows: int | None = None, hot_rows: int | None = None) -> DataFrame:
@@ -57,7 +52,9 @@ def balanced_join(left: DataFrame, right: DataFrame, left_on: Sequence[str],
     broadcast_rows = session.broadcast_rows(spark) if broadcast_rows is None else broadcast_rows
     hot_rows = session.hot_key_rows(spark) if hot_rows is None else hot_rows
 
-    if at_most(right, broadcast_rows):
+    # The right side is counted (a map-side partial count, no data moves); only
+    # a side proven to fit is broadcast.
+    if right.count() <= broadcast_rows:
         small = F.broadcast(right)
         return left.join(small, _equal_keys(left, small, left_on, right_on), how)
 

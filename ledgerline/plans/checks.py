@@ -216,12 +216,14 @@ def validation_failures(wh: SalesWarehouse) -> DataFrame:
     return out
 
 
-def quarantine_extracts(spark: SparkSession, source_dir: str, target_root: str) -> None:
-    """Store the violations as ``<target>/quarantine`` and the rows without any
-    as ``<target>/valid/<table>``, so the clean rows stay loadable."""
+def quarantine_extracts(spark: SparkSession, source_dir: str, target_root: str,
+                        write_valid: bool = True) -> None:
+    """Store the violations as ``<target>/quarantine``.  The extracts are left
+    untouched and stay loadable; with ``write_valid`` the rows without any
+    violation are also stored as ``<target>/valid/<table>``."""
     wh = SalesWarehouse(spark, source_dir)
     outputs = {f"{target_root}/quarantine": validation_failures(wh)}
-    for table in ex.TABLES:
+    for table in ex.TABLES if write_valid else ():
         raw = wh.raw(table)
         outputs[f"{target_root}/valid/{table}"] = valid_rows(raw, table) if table in TEXT_COLUMNS else raw
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
@@ -232,7 +234,7 @@ def validate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine raw values that would not fit the typed warehouse columns,
     with a reason; returns the stored quarantine table."""
     target = session.scratch_path(spark, "quarantine")
-    quarantine_extracts(spark, source_dir, target)
+    quarantine_extracts(spark, source_dir, target, write_valid=False)
     return spark.read.parquet(f"{target}/quarantine")
 
 
