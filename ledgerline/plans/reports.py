@@ -247,6 +247,22 @@ def category_year_rollup(fact: DataFrame) -> DataFrame:
                          F.col("order_year").cast("int").alias("order_year"), "sales_amount", "lines")
 
 
+def lines_before_version(fact: DataFrame) -> DataFrame:
+    """Per sold product version, lines dated before the version started.
+
+    The fact attributes every line to the current version whatever its order
+    date; this shows how many lines and how much revenue that moves.  ``fact``
+    carries ``product_number`` and ``start_date`` from the product dimension.
+    """
+    early = (F.col("order_date") < F.col("start_date"))
+    return (fact.where(F.col("product_key").isNotNull())
+            .groupBy("product_key", "product_number", "start_date")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(early, 1)).alias("lines_before_start"),
+                 F.coalesce(F.sum(F.when(early, F.col("sales_amount"))), F.lit(0)).cast("bigint")
+                 .alias("sales_before_start")))
+
+
 # ------------------------------------------------------- queries by source
 
 def sales_by_month_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,6 +271,12 @@ def sales_by_month_category_country(spark: SparkSession, source_dir: str) -> Dat
     return sales_by_month_category_country_report(wh.fact_with(("category",), ("country",)))
 
 
+def sales_before_current_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines attributed to a product version that started after they were ordered."""
+    wh = SalesWarehouse(spark, source_dir)
+    return lines_before_version(wh.fact_with(("product_number", "start_date"), ()))
+
+
 def agg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = SalesWarehouse(spark, source_dir)
     return customer_behaviour(wh.fact_sales, wh.dim_customers)
@@ -427,3 +449,10 @@ SELECT CAST(CASE grouping(category, order_year) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE
 FROM (SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS order_year, f.sales_amount
       FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key)
 GROUP BY ROLLUP (category, order_year)""")
+
+SALES_BEFORE_CURRENT_VERSION_SQL = _sp.with_ctes(_sp.GOLD, """
+SELECT f.product_key, p.product_number, p.start_date, count(*) AS lines,
+  count(*) FILTER (WHERE f.order_date < p.start_date) AS lines_before_start,
+  CAST(coalesce(sum(f.sales_amount) FILTER (WHERE f.order_date < p.start_date), 0) AS BIGINT) AS sales_before_start
+FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY f.product_key, p.product_number, p.start_date""")
