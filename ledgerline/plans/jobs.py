@@ -392,11 +392,17 @@ def collation_product_keys(spark: SparkSession, source_dir: str, collation: str
     (ICU ``UNICODE`` by default) rather than code point order."""
     wh = SalesWarehouse(spark, source_dir)
     current = gold.build_dim_products(wh.silver_products, wh.silver_categories).drop("product_key")
+    return number_products_by_collation(current, collation)
+
+
+def number_products_by_collation(products: DataFrame, collation: str = "UNICODE") -> DataFrame:
+    """Dense product keys by start date, then product number and subcategory
+    compared under ``collation``, then product id."""
     order = [F.col("start_date").asc_nulls_last(),
              F.collate(F.col("product_number"), collation).asc_nulls_first(),
              F.col("product_id").asc_nulls_first(),
              F.collate(F.col("subcategory"), collation).asc_nulls_first()]
-    return ordering.assign_surrogate_key(current, "product_key", order)
+    return ordering.assign_surrogate_key(products, "product_key", order)
 
 
 # ------------------------------------------------------------ DuckDB statements of the same results

@@ -32,6 +32,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     ``multiLine`` is on because quoted fields may hold line breaks; such a
     file is parsed by one task, so large extracts should arrive as many files.
+    Spark parses only the columns a query reads, so a malformed value fails
+    the first action that reads its column; the bronze load reads them all.
     """
     return (spark.read.options(**_COMMON)
             .option("mode", "FAILFAST")

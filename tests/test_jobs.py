@@ -190,3 +190,20 @@ def test_reports_over_published_gold_match(spark, scratch):
                             source, reports.SALES_BY_MONTH_CATEGORY_COUNTRY_SQL)
     oracle.assert_same_rows(reports.product_performance(wh.fact_sales, wh.dim_products), source,
                             reports.AGG_PRODUCTS_SQL)
+
+
+def test_collation_numbering(spark):
+    d = dt.date(2012, 7, 1)
+    # Made-up product numbers that code point order and ICU order sort differently.
+    rows = [(1, "b-2", "x", d), (2, "B-1", "x", d), (3, "a-9", "x", d), (4, "A-3", "x", None), (5, None, "x", d)]
+    df = spark.createDataFrame(rows, "product_id long, product_number string, subcategory string, start_date date")
+    got = [r["product_id"] for r in jobs.number_products_by_collation(df).orderBy("product_key").collect()]
+    assert got == [5, 3, 2, 1, 4]
+
+
+def test_collation_keys_cover_the_dimension(spark):
+    source = oracle.data_dir("odd")
+    keyed = jobs.collation_product_keys(spark, source)
+    assert sorted(r["product_key"] for r in keyed.collect()) == list(range(1, keyed.count() + 1))
+    plain = layers.dim_products(spark, source).drop("product_key").collect()
+    assert sorted(map(tuple, keyed.drop("product_key").collect()), key=repr) == sorted(map(tuple, plain), key=repr)
