@@ -5,7 +5,8 @@ source-to-source match in the warehouse:
 
 * a right side with a proven row bound (counted, at most the broadcast
   limit) is broadcast, so the left side is never shuffled;
-* otherwise rows whose key is NULL skip the shuffle (they cannot match);
+* otherwise rows whose key is NULL are scattered over the shuffle (they
+  cannot match, so they need not meet in one partition);
 * keys that hold more rows than one task should take, on either side, are
   salted: the hot side's rows are spread over several buckets and the other
   side's rows for that key are copied into each bucket.  The result is exact:
@@ -69,20 +70,25 @@ def balanced_join(left: DataFrame, right: DataFrame, left_on: Sequence[str],
                    F.coalesce(F.ceil(F.col("_left_rows") / hot_rows), F.lit(1)).cast("int").alias("_left_splits"),
                    F.coalesce(F.ceil(F.col("_right_rows") / hot_rows), F.lit(1)).cast("int").alias("_right_splits")))
 
-    nulls = None
-    if how == "left":
-        nulls = left.where(_any_null(left_on))
+    if how == "inner":
         left = left.where(~_any_null(left_on))
-    else:
-        left = left.where(~_any_null(left_on))
-
     if hot.isEmpty():
-        joined = left.join(right, _equal_keys(left, right, left_on, right_on), how)
-    else:
-        joined = _salted_join(left, right, left_on, right_on, how, keys, hot)
-    if nulls is not None:
-        joined = joined.unionByName(nulls, allowMissingColumns=True)
-    return joined
+        # Rows with a NULL key cannot match; a spread value scatters them over
+        # the shuffle instead of sending all of them to one partition.
+        spread_left = left.withColumn("_spread", _null_spread(left, left_on))
+        # Always 0 on the right, written so that the optimizer keeps it as a
+        # join key (a literal would be folded into a filter after the shuffle).
+        spread_right = right.withColumn("_rspread", F.pmod(F.xxhash64(F.col(right_on[0])), F.lit(1)))
+        cond = _equal_keys(spread_left, spread_right, left_on, right_on) & (
+            spread_left["_spread"] == spread_right["_rspread"])
+        return spread_left.join(spread_right, cond, how).drop("_spread", "_rspread")
+    return _salted_join(left, right, left_on, right_on, how, keys, hot)
+
+
+def _null_spread(df: DataFrame, keys: Sequence[str]):
+    """0 for rows with a full key; a hash bucket for rows with a NULL key part."""
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return F.when(_any_null(keys), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))).otherwise(0)
 
 
 def _salted_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
@@ -101,7 +107,11 @@ def _salted_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], righ
     lk = left.join(lrenamed, _equal_keys(left, lrenamed, left_on, [f"_l{k}" for k in keys]), "left")
     a = F.coalesce(F.col("_left_splits"), F.lit(1))
     b = F.coalesce(F.col("_right_splits"), F.lit(1))
-    lk = (lk.withColumn("_row", F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), a).cast("int"))
+    row_hash = F.xxhash64(*[F.col(c) for c in left_cols])
+    # Rows with a NULL key never match; they are scattered like a hot key.
+    buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    row = F.when(_any_null(left_on), F.pmod(row_hash, F.lit(buckets))).otherwise(F.pmod(row_hash, a))
+    lk = (lk.withColumn("_row", row.cast("int"))
           .withColumn("_col", F.explode(F.sequence(F.lit(0), b - 1)))
           .withColumn("_needs_match", b > 1)
           .select(*left_cols, "_row", "_col", "_needs_match"))
