@@ -99,11 +99,13 @@ def create_layers(spark: SparkSession, warehouse_root: str) -> None:
     """Set up every layer of a warehouse.  A layer with no committed run gets
     empty typed tables, so readers of a new warehouse see tables, not errors;
     existing layers are kept."""
-    for layer in (EXTRACTS, BRONZE, SILVER, QUALITY, GOLD):
-        tables.create_table_root(spark, layer_root(warehouse_root, layer))
-    for layer, frames in empty_layer_tables(spark).items():
-        if tables.current_run(spark, layer_root(warehouse_root, layer)) is None:
-            write_layer(layer, warehouse_root, SETUP_RUN, frames)
+    layers = (EXTRACTS, BRONZE, SILVER, QUALITY, GOLD)
+    with ThreadPoolExecutor(max_workers=len(layers)) as pool:
+        list(pool.map(lambda layer: tables.create_table_root(spark, layer_root(warehouse_root, layer)), layers))
+    empty = {layer: frames for layer, frames in empty_layer_tables(spark).items()
+             if tables.current_run(spark, layer_root(warehouse_root, layer)) is None}
+    with ThreadPoolExecutor(max_workers=max(1, len(empty))) as pool:
+        list(pool.map(lambda item: write_layer(item[0], warehouse_root, SETUP_RUN, item[1]), empty.items()))
 
 
 def layer_committed(spark: SparkSession, warehouse_root: str, layer: str, run_id: str) -> bool:
@@ -316,15 +318,28 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
             list(pool.map(copy, ex.TABLES))
         tables.commit(spark, extracts_root, run_id)
     normalized_dir = tables.table_path(spark, extracts_root)
+    written = []
     if not layer_committed(spark, warehouse_root, BRONZE, run_id):
-        load_bronze_layer(spark, normalized_dir, warehouse_root, run_id)
+        written += load_bronze_layer(spark, normalized_dir, warehouse_root, run_id)
     if not layer_committed(spark, warehouse_root, SILVER, run_id):
-        load_silver_layer(spark, warehouse_root, run_id, as_of, loaded_at)
+        written += load_silver_layer(spark, warehouse_root, run_id, as_of, loaded_at)
     if not layer_committed(spark, warehouse_root, QUALITY, run_id):
         write_quality_report(spark, warehouse_root, run_id, as_of)
     if not layer_committed(spark, warehouse_root, GOLD, run_id):
-        publish_gold_layer(spark, warehouse_root, run_id, as_of)
-    return stored_table_counts(spark, warehouse_root)
+        written += publish_gold_layer(spark, warehouse_root, run_id, as_of)
+    return table_counts(spark, warehouse_root, written)
+
+
+def table_counts(spark: SparkSession, warehouse_root: str, written) -> DataFrame:
+    """Rows per stored bronze, silver and gold table: the counts observed
+    while this run wrote them, and stored counts for layers it skipped."""
+    rows = [(layer, table, count) for layer, table, count, _ in written]
+    done = {layer for layer, _, _ in rows}
+    observed = spark.createDataFrame(rows, _LAYER_COUNTS)
+    skipped = [layer for layer in (BRONZE, SILVER, GOLD) if layer not in done]
+    if not skipped:
+        return observed
+    return observed.unionByName(stored_table_counts(spark, warehouse_root, skipped))
 
 
 def published_warehouse(spark: SparkSession, warehouse_root: str,
@@ -336,10 +351,13 @@ def published_warehouse(spark: SparkSession, warehouse_root: str,
                                     gold_tables["fact_sales"], as_of)
 
 
-def stored_table_counts(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    """Row counts of every stored bronze, silver and gold table (parquet footers)."""
+def stored_table_counts(spark: SparkSession, warehouse_root: str,
+                        layers: tuple[str, ...] | list[str] = (BRONZE, SILVER, GOLD)) -> DataFrame:
+    """Row counts of the stored tables of ``layers`` (parquet footers)."""
     out = None
     for layer, names in ((BRONZE, ex.TABLES), (SILVER, ex.TABLES), (GOLD, GOLD_TABLES)):
+        if layer not in layers:
+            continue
         for name in names:
             part = read_layer(spark, warehouse_root, layer, name).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows")
