@@ -207,3 +207,15 @@ def test_collation_keys_cover_the_dimension(spark):
     assert sorted(r["product_key"] for r in keyed.collect()) == list(range(1, keyed.count() + 1))
     plain = layers.dim_products(spark, source).drop("product_key").collect()
     assert sorted(map(tuple, keyed.drop("product_key").collect()), key=repr) == sorted(map(tuple, plain), key=repr)
+
+
+def test_command_line_report_and_refresh(spark, scratch):
+    from ledgerline.__main__ import main
+    source = oracle.data_dir("sf0.001")
+    out = os.path.join(scratch, "orders")
+    main(["report", "order_summary", "--source", source, "--out", out])
+    from ledgerline.plans import reports
+    oracle.assert_same_rows(spark.read.parquet(out), source, reports.ORDER_SUMMARY_SQL)
+    main(["refresh", "--source", source, "--warehouse", os.path.join(scratch, "wh"), "--run-id", "cli"])
+    oracle.assert_same_rows(jobs.read_layer(spark, os.path.join(scratch, "wh"), jobs.GOLD, "fact_sales"),
+                            source, layers.FACT_SALES_SQL)
