@@ -351,6 +351,22 @@ def published_warehouse(spark: SparkSession, warehouse_root: str,
                                     gold_tables["fact_sales"], as_of)
 
 
+REPORTS = "reports"
+
+
+def publish_report_tables(spark: SparkSession, warehouse_root: str, run_id: str,
+                          as_of: _dt.date = settings.DEFAULT_AS_OF) -> list[tuple[str, str, int, float]]:
+    """Store customer behaviour, product performance and the monthly trend,
+    computed from the committed gold layer, as the ``reports`` layer."""
+    from ledgerline.plans import reports
+    wh = published_warehouse(spark, warehouse_root, as_of)
+    frames = {"agg_customers": reports.customer_behaviour(wh.fact_sales, wh.dim_customers),
+              "agg_products": reports.product_performance(wh.fact_sales, wh.dim_products),
+              "agg_sales_monthly": reports.monthly_trend(wh.fact_sales)}
+    tables.create_table_root(spark, layer_root(warehouse_root, REPORTS))
+    return write_layer(REPORTS, warehouse_root, run_id, frames)
+
+
 def stored_table_counts(spark: SparkSession, warehouse_root: str,
                         layers: tuple[str, ...] | list[str] = (BRONZE, SILVER, GOLD)) -> DataFrame:
     """Row counts of the stored tables of ``layers`` (parquet footers)."""

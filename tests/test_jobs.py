@@ -219,3 +219,21 @@ def test_command_line_report_and_refresh(spark, scratch):
     main(["refresh", "--source", source, "--warehouse", os.path.join(scratch, "wh"), "--run-id", "cli"])
     oracle.assert_same_rows(jobs.read_layer(spark, os.path.join(scratch, "wh"), jobs.GOLD, "fact_sales"),
                             source, layers.FACT_SALES_SQL)
+
+
+def test_report_tables_from_published_gold(spark, scratch):
+    from ledgerline.plans import reports
+    source = oracle.data_dir("sf0.001")
+    jobs.refresh_warehouse(spark, source, scratch, "r1")
+    written = {t: n for _, t, n, _ in jobs.publish_report_tables(spark, scratch, "r1")}
+    assert set(written) == {"agg_customers", "agg_products", "agg_sales_monthly"}
+    oracle.assert_same_rows(jobs.read_layer(spark, scratch, jobs.REPORTS, "agg_sales_monthly"), source,
+                            reports.AGG_SALES_MONTHLY_SQL)
+
+
+def test_csv_binds_fields_by_position(spark, scratch):
+    path = os.path.join(scratch, "renamed")
+    # Made-up extract whose header names differ from the declared schema.
+    write_text(path, "id,key,first,last,marital,gender,created\n7,CX7, Al ,Bo,S,M,1/2/2011\n")
+    row = ex.read_extract(spark, path, ex.CUSTOMERS, fmt="csv").first()
+    assert tuple(row) == (7, "CX7", " Al ", "Bo", "S", "M", "1/2/2011")
