@@ -184,8 +184,8 @@ def approx_monthly_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def order_values(sales: DataFrame) -> DataFrame:
-    """Value and year of each order with a dated line."""
-    return (sales.where(F.col("sls_order_dt").isNotNull())
+    """Value and year of each order (a non-NULL order number) with a dated line."""
+    return (sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_ord_num").isNotNull())
             .groupBy("sls_ord_num")
             .agg(F.sum("sls_sales").alias("order_value"),
                  F.year(F.min("sls_order_dt")).alias("order_year")))

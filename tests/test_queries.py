@@ -47,12 +47,13 @@ def test_approx_distinct_customers_within_five_percent(spark):
         assert abs(got[month][0] - c) <= 0.05 * c
 
 
-def test_order_value_quantiles_within_rank_tolerance(spark):
-    source = oracle.data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_value_quantiles_within_rank_tolerance(spark, folder):
+    source = oracle.data_dir(folder)
     got = {r["order_year"]: r for r in reports.approx_order_value_quantiles(spark, source).collect()}
     sql = layers.sp.with_ctes(layers.sp.SILVER, """
         SELECT year(min(sls_order_dt)) AS y, sum(sls_sales) AS v FROM silver_sales
-        WHERE sls_order_dt IS NOT NULL GROUP BY sls_ord_num""")
+        WHERE sls_order_dt IS NOT NULL AND sls_ord_num IS NOT NULL GROUP BY sls_ord_num""")
     by_year = {}
     for y, v in oracle.duckdb_rows(source, sql):
         if v is not None:
