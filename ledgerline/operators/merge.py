@@ -1,9 +1,10 @@
 """Merging a batch of records into a stored table, newest record per key winning.
 
 The store is Parquet partitioned by a hash bucket of the key.  A merge reads
-only the buckets the batch touches (the bucket list is at most ``buckets``
-rows, so its broadcast is bounded), keeps the winning record per key over the
-stored and incoming rows, and overwrites just those buckets.  Applying the
+only the buckets the batch touches (the list holds at most ``buckets`` small
+numbers, so it is safe to bring to the driver and prune the scan with), keeps
+the winning record per key over the stored and incoming rows, and overwrites
+just those buckets.  Applying the
 same batch twice gives the same store, so a batch replayed after a failure is
 harmless.
 """
@@ -34,13 +35,16 @@ def upsert_latest(batch: DataFrame, path: str, keys: Sequence[str], order: Seque
     ``order`` among stored and incoming rows survives."""
     spark = batch.sparkSession
     session.ensure_checkpoint_dir(spark)
-    incoming = keep_latest(batch, keys, order).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    incoming = keep_latest(batch, keys, order).withColumn(BUCKET, bucket)
     stored = read_store(spark, path)
     if stored is None:
         merged = incoming
     else:
-        touched = F.broadcast(incoming.select(BUCKET).distinct())
-        current = stored.join(touched, BUCKET, "left_semi")
+        # At most ``buckets`` small numbers: filtering the partition column by
+        # them lets the scan skip every bucket the batch does not touch.
+        touched = [row[0] for row in batch.select(bucket.alias(BUCKET)).distinct().collect()]
+        current = stored.where(F.col(BUCKET).isin(touched))
         merged = keep_latest(current.unionByName(incoming), keys, order)
     # Materialise before overwriting: the merge reads the buckets it replaces.
     merged = merged.checkpoint(eager=True)
