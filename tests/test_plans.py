@@ -42,3 +42,31 @@ def test_customers_cut_to_one_row_per_id_before_shuffle(spark):
     source = oracle.data_dir("sf0.001")
     text = plan_text(layers.silver_customers(spark, source))
     assert "WindowGroupLimit" in text
+
+
+
+def query_functions():
+    from ledgerline.plans import checks, steps
+    out = []
+    for mod in (layers, steps, checks, reports):
+        for name in dir(mod):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                out.append((mod, name[:-4].lower()))
+    return out
+
+
+def test_no_python_in_any_query_plan(spark):
+    source = oracle.data_dir("sf0.001")
+    for mod, name in query_functions():
+        text = plan_text(getattr(mod, name)(spark, source))
+        assert "EvalPython" not in text and "PythonUDF" not in text, name
+
+
+def test_single_partition_exchanges_only_carry_aggregates(spark):
+    source = oracle.data_dir("sf0.001")
+    for build in (layers.dim_customers, layers.fact_sales, reports.agg_sales_monthly,
+                  reports.sales_by_month_category_country, reports.agg_products):
+        lines = plan_text(build(spark, source)).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "HashAggregate" in lines[i + 1], (build.__name__, lines[i:i + 2])
