@@ -56,3 +56,20 @@ def test_keep_latest_leaves_one_row_per_key(spark, rows):
         group = [(d, v) for k, d, v in rows if k == r["k"]]
         best = min(group, key=lambda t: (t[0] is not None, -(t[0] or 0), t[1]))
         assert (r["d"], r["v"]) == best
+
+
+cells = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\t\rzé€')), max_size=6))
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-5, 5)), cells, cells), max_size=12))
+def test_csv_round_trip_is_exact(spark, rows):
+    import tempfile
+
+    from ledgerline.sources import csv
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("id", LongType()), StructField("a", StringType()), StructField("b", StringType())])
+    path = tempfile.mkdtemp(prefix="ledgerline-csv-") + "/t"
+    csv.write_csv(spark.createDataFrame(rows, schema), path)
+    back = csv.read_typed_csv(spark, path, schema).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
