@@ -237,3 +237,14 @@ def test_csv_binds_fields_by_position(spark, scratch):
     write_text(path, "id,key,first,last,marital,gender,created\n7,CX7, Al ,Bo,S,M,1/2/2011\n")
     row = ex.read_extract(spark, path, ex.CUSTOMERS, fmt="csv").first()
     assert tuple(row) == (7, "CX7", " Al ", "Bo", "S", "M", "1/2/2011")
+
+
+def test_refresh_of_empty_extracts(spark, scratch):
+    source = os.path.join(scratch, "empty")
+    for table in ex.TABLES:
+        spark.createDataFrame([], ex.SCHEMAS[table]).write.parquet(ex.extract_path(source, table))
+    counts = {(r["layer"], r["table_name"]): r["rows"]
+              for r in jobs.refresh_warehouse(spark, source, os.path.join(scratch, "wh"), "r1").collect()}
+    assert len(counts) == 15 and set(counts.values()) == {0}
+    from ledgerline.plans import reports
+    assert reports.agg_sales_monthly(spark, source).count() == 0
