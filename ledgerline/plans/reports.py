@@ -263,6 +263,20 @@ def lines_before_version(fact: DataFrame) -> DataFrame:
                  .alias("sales_before_start")))
 
 
+def order_frequency_report(fact: DataFrame) -> DataFrame:
+    """Customers and revenue by the number of distinct orders each placed.
+
+    The per-customer distinct count is pre-aggregated on (customer, order),
+    so a customer with a large share of the lines never meets in one task.
+    """
+    per_customer = (fact.where(F.col("customer_key").isNotNull())
+                    .groupBy("customer_key")
+                    .agg(F.count_distinct("order_number").alias("orders"),
+                         F.sum("sales_amount").alias("_sales")))
+    return (per_customer.groupBy("orders")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("_sales").cast("bigint").alias("sales_amount")))
+
+
 # ------------------------------------------------------- queries by source
 
 def sales_by_month_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,6 +291,11 @@ def sales_before_current_version(spark: SparkSession, source_dir: str) -> DataFr
     return lines_before_version(wh.fact_with(("product_number", "start_date"), ()))
 
 
+def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat-purchase distribution: customers by number of orders placed."""
+    return order_frequency_report(SalesWarehouse(spark, source_dir).fact_sales)
+
+
 def agg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = SalesWarehouse(spark, source_dir)
     return customer_behaviour(wh.fact_sales, wh.dim_customers)
@@ -456,3 +475,9 @@ SELECT f.product_key, p.product_number, p.start_date, count(*) AS lines,
   CAST(coalesce(sum(f.sales_amount) FILTER (WHERE f.order_date < p.start_date), 0) AS BIGINT) AS sales_before_start
 FROM fact_sales f JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY f.product_key, p.product_number, p.start_date""")
+
+ORDER_FREQUENCY_SQL = _sp.with_ctes(_sp.GOLD, """
+SELECT orders, count(*) AS customers, CAST(sum(sales) AS BIGINT) AS sales_amount
+FROM (SELECT customer_key, count(DISTINCT order_number) AS orders, sum(sales_amount) AS sales
+      FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)
+GROUP BY orders""")
