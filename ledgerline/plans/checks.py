@@ -162,8 +162,12 @@ def silver_quality_report(wh: SalesWarehouse) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str,
                    as_of: _dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Counted summary of the eleven silver data-quality checks."""
-    return silver_quality_report(SalesWarehouse(spark, source_dir, as_of=as_of))
+    """Counted summary of the eleven silver data-quality checks, stored as the
+    run's summary table and returned from storage."""
+    from ledgerline.sources import tables
+    root = session.scratch_path(spark, "quality-report")
+    tables.full_refresh(silver_quality_report(SalesWarehouse(spark, source_dir, as_of=as_of)), root)
+    return tables.read_table(spark, root)
 
 
 # Text columns that must fit the warehouse width, per extract.

@@ -399,8 +399,11 @@ def publish_gold_views(wh: SalesWarehouse) -> None:
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the gold views and count the rows read through each."""
-    publish_gold_views(SalesWarehouse(spark, source_dir))
+    """Publish the gold views, publish them again (views are replaced, not
+    duplicated), and count the rows read through each."""
+    wh = SalesWarehouse(spark, source_dir)
+    publish_gold_views(wh)
+    publish_gold_views(wh)
     out = None
     for name in GOLD_TABLES:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
