@@ -297,61 +297,74 @@ def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def agg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, sales, quantity, distinct products and first and last order date."""
     wh = SalesWarehouse(spark, source_dir)
     return customer_behaviour(wh.fact_sales, wh.dim_customers)
 
 
 def agg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sold product: lines, sales, quantity, buyers and dense sales rank within its category."""
     wh = SalesWarehouse(spark, source_dir)
     return product_performance(wh.fact_sales, wh.dim_products)
 
 
 def agg_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: sales, quantity, orders, customers, running sales and change on the previous month."""
     return monthly_trend(SalesWarehouse(spark, source_dir).fact_sales)
 
 
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and distinct customers by customer country and order year."""
     wh = SalesWarehouse(spark, source_dir)
     return sales_by_country_year_report(wh.fact_with((), ("country",)))
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-selling products of each category, ties included."""
     wh = SalesWarehouse(spark, source_dir)
     return top_products(wh.fact_sales, wh.dim_products)
 
 
 def customer_age_band_sales(spark: SparkSession, source_dir: str,
                             as_of: _dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Sales, lines and customers by customer age band at the as-of date."""
     wh = SalesWarehouse(spark, source_dir, as_of=as_of)
     return age_band_sales_report(wh.fact_with((), ("birthdate",)), as_of)
 
 
 def shipping_lead_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order month: lines, mean and longest shipping lead time, and lines shipped before ordered."""
     return shipping_lead_time(SalesWarehouse(spark, source_dir).silver_sales)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers by first-order-month cohort and months since the first order."""
     return cohorts(SalesWarehouse(spark, source_dir).silver_sales)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (within 5 %), with exact lines."""
     return approx_monthly_customers(SalesWarehouse(spark, source_dir).silver_sales)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of order value per order year."""
     return approx_order_quantiles(SalesWarehouse(spark, source_dir).silver_sales)
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: lines, amount, quantity, distinct customers and order date span."""
     return order_summaries(SalesWarehouse(spark, source_dir).silver_sales)
 
 
 def reconcile_fact_to_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly lines and sales of silver sales against the fact, exposing fan-out or loss."""
     wh = SalesWarehouse(spark, source_dir)
     return reconcile(wh.silver_sales, wh.fact_sales)
 
 
 def sales_rollup_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and lines by category and year, with category subtotals and a grand total."""
     wh = SalesWarehouse(spark, source_dir)
     return category_year_rollup(wh.fact_with(("category",), ()))
 
