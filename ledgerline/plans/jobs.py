@@ -310,6 +310,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
         src = ex.Extracts(spark, source_dir, fmt)
         normalized = {ex.SALES: normalized_sales_extract(src.read(ex.SALES)),
                       ex.CUSTOMERS: normalized_customer_extract(src.read(ex.CUSTOMERS))}
+
         def copy(table: str) -> None:
             df = normalized[table] if table in normalized else src.read(table)
             df.write.mode("overwrite").parquet(ex.extract_path(target, table))
