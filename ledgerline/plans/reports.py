@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline import session, settings
 from ledgerline.functions.dates import month_start
-from ledgerline.operators import ordering, skew
+from ledgerline.operators import joins, ordering, skew
 from ledgerline.plans import sql_parts as _sp
 from ledgerline.plans.model import SalesWarehouse
 
@@ -277,6 +277,34 @@ def order_frequency_report(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("_sales").cast("bigint").alias("sales_amount")))
 
 
+VERSION_COLUMNS = ("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_end_dt")
+
+
+def sales_by_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and sales per product version, each line attributed to the
+    version of its product number whose validity range holds its order date.
+
+    A range join written as an equi-join on the product number (a product has
+    a handful of versions) through the skew-aware join, then a range filter;
+    a product holding many lines is salted rather than sent to one task.
+    Versions with no attributed line report 0 lines.
+    """
+    versions = products.select(*VERSION_COLUMNS).distinct()
+    right = versions.select(*[F.col(c).alias(f"_v_{c}") for c in VERSION_COLUMNS])
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).select("sls_prd_key", "sls_order_dt", "sls_sales")
+    matched = joins.balanced_join(lines, right, ["sls_prd_key"], ["_v_prd_key"], "inner").where(
+        (F.col("sls_order_dt") >= F.col("_v_prd_start_dt"))
+        & (F.col("_v_prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("_v_prd_end_dt"))))
+    per_version = matched.groupBy(*[f"_v_{c}" for c in VERSION_COLUMNS]).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("bigint").alias("sales_amount"))
+    same = None
+    for c in VERSION_COLUMNS:
+        part = versions[c].eqNullSafe(per_version[f"_v_{c}"])
+        same = part if same is None else same & part
+    return versions.join(per_version, same, "left").select(
+        *VERSION_COLUMNS, F.coalesce("lines", F.lit(0)).alias("lines"), "sales_amount")
+
+
 # ------------------------------------------------------- queries by source
 
 def sales_by_month_category_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,6 +319,12 @@ def sales_before_current_version(spark: SparkSession, source_dir: str) -> DataFr
     return lines_before_version(wh.fact_with(("product_number", "start_date"), ()))
 
 
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and sales per product version, by the version current on each order date."""
+    wh = SalesWarehouse(spark, source_dir)
+    return sales_by_version(wh.silver_sales, wh.silver_products)
+
+
 def order_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat-purchase distribution: customers by number of orders placed."""
     return order_frequency_report(SalesWarehouse(spark, source_dir).fact_sales)
@@ -494,3 +528,18 @@ SELECT orders, count(*) AS customers, CAST(sum(sales) AS BIGINT) AS sales_amount
 FROM (SELECT customer_key, count(DISTINCT order_number) AS orders, sum(sales_amount) AS sales
       FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)
 GROUP BY orders""")
+
+SALES_BY_PRODUCT_VERSION_SQL = _sp.with_ctes(_sp.SILVER, """
+SELECT v.prd_id, v.cat_id, v.prd_key, v.prd_start_dt, v.prd_end_dt, coalesce(a.lines, 0) AS lines,
+  CAST(a.sales AS BIGINT) AS sales_amount
+FROM (SELECT DISTINCT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products) v
+LEFT JOIN (
+  SELECT v.prd_id, v.cat_id, v.prd_key, v.prd_start_dt, v.prd_end_dt, count(*) AS lines, sum(s.sls_sales) AS sales
+  FROM silver_sales s
+  JOIN (SELECT DISTINCT prd_id, cat_id, prd_key, prd_start_dt, prd_end_dt FROM silver_products) v
+    ON s.sls_prd_key = v.prd_key AND s.sls_order_dt >= v.prd_start_dt
+   AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
+  GROUP BY ALL) a
+ON v.prd_id IS NOT DISTINCT FROM a.prd_id AND v.cat_id IS NOT DISTINCT FROM a.cat_id
+ AND v.prd_key IS NOT DISTINCT FROM a.prd_key AND v.prd_start_dt IS NOT DISTINCT FROM a.prd_start_dt
+ AND v.prd_end_dt IS NOT DISTINCT FROM a.prd_end_dt""")

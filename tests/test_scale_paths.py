@@ -26,6 +26,7 @@ def forced_scale_paths(spark):
     (layers, "silver_products"), (layers, "dim_customers"), (layers, "dim_products"), (layers, "fact_sales"),
     (steps, "integrate_sources"), (steps, "derive_validity"), (reports, "agg_products"),
     (reports, "sales_by_month_category_country"), (checks, "check_orphan_facts"),
+    (reports, "sales_by_product_version"),
 ])
 def test_large_scale_paths_match(spark, forced_scale_paths, mod, name):
     source = oracle.data_dir("odd")
