@@ -23,7 +23,7 @@ from ledgerline.llm.tokens import encoder
 from ledgerline.session import scratch_path
 
 #: Bytes per id, documents without an id, smallest id, bytes of the boundaries, bytes of the document ids, mark.
-_FOOTER = struct.Struct("<QQqQQ8s")
+_FOOTER = "<QQqQQ8s"
 _MARK = b"TOKENS01"
 READ_DOCUMENTS = 1_000
 
@@ -37,11 +37,11 @@ class TokenFile:
     def __init__(self, uri: str):
         self.file = open_random_access(uri)
         size = self.file.size()
-        self.width, self.without_id, self.smallest, ends, ids, mark = _FOOTER.unpack(self._read(size - _FOOTER.size, _FOOTER.size))
+        self.width, self.without_id, self.smallest, ends, ids, mark = struct.unpack(_FOOTER, self._read(size - struct.calcsize(_FOOTER), struct.calcsize(_FOOTER)))
         if mark != _MARK:
             raise ValueError(f"{uri} is no token file")
-        self.ends = EliasFano.from_bytes(self._read(size - _FOOTER.size - ids - ends, ends))
-        self.doc_ids = EliasFano.from_bytes(self._read(size - _FOOTER.size - ids, ids))
+        self.ends = EliasFano.from_bytes(self._read(size - struct.calcsize(_FOOTER) - ids - ends, ends))
+        self.doc_ids = EliasFano.from_bytes(self._read(size - struct.calcsize(_FOOTER) - ids, ids))
 
     def __len__(self) -> int:
         return self.ends.count
@@ -86,7 +86,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         smallest = known[0] if known else 0
         ends = EliasFano.encode(np.cumsum(lengths)).to_bytes()
         ids = EliasFano.encode(np.array([x - smallest for x in known], np.uint64)).to_bytes()
-        output.write(ends + ids + _FOOTER.pack(width, len(doc_ids) - len(known), smallest, len(ends), len(ids), _MARK))
+        output.write(ends + ids + struct.pack(_FOOTER, width, len(doc_ids) - len(known), smallest, len(ends), len(ids), _MARK))
         output.close()
         yield pa.RecordBatch.from_pydict({"shard": [TaskContext.get().partitionId()], "file": [uri],
                                           "n_documents": [len(lengths)], "n_tokens": [sum(lengths)]})
