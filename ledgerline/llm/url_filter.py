@@ -10,15 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: The filter takes two bytes for each listed URL, but no more than this.
-MOST_FILTER_BYTES = 32_000_000
-BLOCK_WORDS = 8
-BITS_SET = 8
-
+from ledgerline.llm.bloom import MOST_FILTER_BYTES, build_filter, may_contain
 
 class Rule(NamedTuple):
     """Allow or block a host with all its subdomains, for paths that start with ``path``."""
@@ -55,34 +49,6 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def build_filter(urls: DataFrame, most_bytes: int = MOST_FILTER_BYTES) -> np.ndarray:
-    """The blocked Bloom filter of a column ``canonical``: one row of 32-bit words for each block."""
-    blocks = int(min(most_bytes, 2 * urls.count() + 64) // (4 * BLOCK_WORDS))
-    bits = F.xxhash64("canonical", F.lit(1))
-    chosen = F.transform(F.sequence(F.lit(0), F.lit(BITS_SET - 1)), lambda k: F.pmod(F.xxhash64(bits, k), F.lit(32 * BLOCK_WORDS)))
-    words = (urls.select(F.pmod(F.xxhash64("canonical"), F.lit(blocks)).alias("block"), F.explode(chosen).alias("bit"))
-             .groupBy("block", F.floor(F.col("bit") / 32).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 32))")).alias("bits")).toArrow())
-    table = np.zeros((blocks, BLOCK_WORDS), np.uint32)
-    table[words["block"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return table
-
-
-def _may_be_listed(table: np.ndarray, urls: DataFrame) -> Column:
-    shared = urls.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def test(block: pd.Series, bits: pd.Series) -> pd.Series:
-        rows = shared.value[block.to_numpy()]
-        chosen = np.array(bits.to_list(), np.int64).reshape(-1, BITS_SET)
-        words = np.take_along_axis(rows, chosen >> 5, axis=1)
-        return pd.Series(((words >> (chosen & 31).astype(np.uint32)) & 1).all(axis=1))
-
-    bits = F.xxhash64("canonical", F.lit(1))
-    chosen = F.transform(F.sequence(F.lit(0), F.lit(BITS_SET - 1)), lambda k: F.pmod(F.xxhash64(bits, k), F.lit(32 * BLOCK_WORDS)))
-    return test(F.pmod(F.xxhash64("canonical"), F.lit(len(table))), chosen)
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), url: str = "url", listed_url: str = "url",
                most_filter_bytes: int = MOST_FILTER_BYTES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``listed`` and ``verdict`` (allow or block) to every page.
@@ -96,7 +62,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     list_urls = listed.select(canonical(F.col(listed_url)).alias("canonical")).filter("canonical != ''").distinct()
     judged = (pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url)), "canonical": canonical(F.col(url))})
               .withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules) if rules else F.expr("cast(NULL AS struct<rule: string, verdict: string>)")))
-    possible = judged.withColumn("_possible", _may_be_listed(build_filter(list_urls, most_filter_bytes), judged))
+    table = build_filter(list_urls.select(F.xxhash64("canonical").alias("hash")), most_filter_bytes)
+    possible = judged.withColumn("_possible", may_contain(table, judged, F.xxhash64("canonical")))
     clear = possible.filter(~F.col("_possible")).withColumn("listed", F.lit(False))
     hits = (possible.filter("_possible").join(list_urls.withColumn("_found", F.lit(True)), "canonical", "left")
             .withColumn("listed", F.coalesce("_found", F.lit(False))).drop("_found"))

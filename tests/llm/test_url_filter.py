@@ -2,7 +2,8 @@
 
 from tests.oracle import data_dir
 
-from ledgerline.llm.url_filter import Rule, build_filter, judge_urls
+from ledgerline.llm.bloom import build_filter
+from ledgerline.llm.url_filter import Rule, judge_urls
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
@@ -32,4 +33,4 @@ def test_small_filter_still_gives_the_exact_list(spark):
     for most_bytes in (64, 1_000_000):
         got = judge_urls(pages, listed, most_filter_bytes=most_bytes)
         assert got.filter("listed != (url like '%/en/%')").count() == 0
-    assert build_filter(listed.selectExpr("url canonical"), 64).shape == (2, 8)
+    assert build_filter(listed.selectExpr("xxhash64(url) hash"), 64).shape == (2, 8)
