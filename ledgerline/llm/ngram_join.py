@@ -109,7 +109,7 @@ def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 
 def _link_tasks(rows: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Bring the rows of each ``task`` together and return edges between nodes that ``link`` gives one label."""
+    """Bring the rows of each ``task`` together and link all nodes that ``link`` gives one label to the first of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -123,7 +123,7 @@ def _link_tasks(rows: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> Data
             held.append(batch.slice(cut))
         yield from _edges(held, link)
 
-    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a binary, b binary")
+    return rows.repartition("task").sortWithinPartitions("task", "set_id").mapInArrow(run, "a binary, b binary")
 
 
 def _edges(batches: list[pa.RecordBatch], link: Callable[[pa.Table], np.ndarray]) -> Iterator[pa.RecordBatch]:
