@@ -147,7 +147,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, text: str = "te
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file, tokenizer_dir).encode_all
+        encode = encoder(tokenizer_file, tokenizer_dir).encode
         combos = combinations(BINS)
         next_id = TaskContext.get().partitionId() << 32
         rows: list[pa.RecordBatch] = []
@@ -173,7 +173,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int, text: str = "te
 
         for batch in batches:
             first = 0
-            for last, encoded in enumerate(encode(x.as_py() for x in batch.column(len(kept))), 1):
+            for last, encoded in enumerate(encode(batch.column(len(kept))), 1):
                 ids.append(encoded + end)
                 tokens += len(ids[-1]) // 4
                 if tokens >= BLOCK_TOKENS or last == batch.num_rows:

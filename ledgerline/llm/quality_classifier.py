@@ -161,7 +161,7 @@ def train(examples: DataFrame, text: str = "text", label: str = "quality", rows:
     sample = (examples.filter(F.col(label).isNotNull())
               .select(F.coalesce(text, F.lit("")).cast("binary").alias("text"), F.col(label).cast("double").alias("label"))
               .orderBy(F.xxhash64("text", "label")).limit(rows)
-              .repartition(max(2, min(24, rows // 300)), F.xxhash64("text")).checkpoint())
+              .repartition(max(2, min(24, rows // 300))).checkpoint())
     added = F.aggregate(F.collect_list("sums"), F.array_repeat(F.lit(0), SIZE), lambda total, x: F.zip_with(total, x, lambda a, b: a + b))
     sums = (sample.select("text").mapInArrow(context_sums, "row long, sums array<int>")
             .groupBy("row").agg(added.alias("sums")).toArrow())

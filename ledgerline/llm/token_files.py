@@ -28,7 +28,7 @@ _MARK = b"TOKENS01"
 READ_DOCUMENTS = 1_000
 
 MANIFEST = "shard long, file string, n_documents long, n_tokens long"
-DOCUMENT = "shard long, doc_id long, shard_start long, n_tokens long, ids binary"
+DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
 
 class TokenFile:
@@ -77,7 +77,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                 uri = new_file(folder, f"tokens-{TaskContext.get().partitionId():06d}", ".bin")
                 output = open_output(uri)
             doc_ids += batch.column(0).to_pylist()
-            for encoded in encode.encode_all(x.as_py() for x in batch.column(1)) if batch.num_rows else ():
+            for encoded in encode.encode(batch.column(1)) if batch.num_rows else ():
                 output.write((encoded if width == 4 else np.frombuffer(encoded, "<u4").astype("<u2").tobytes()) + end)
                 lengths.append(len(encoded) // 4 + 1)
         if output is None:
@@ -106,7 +106,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, uri in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for before, uri in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 file = TokenFile(uri)
                 for first in range(0, len(file), READ_DOCUMENTS):
                     last = min(first + READ_DOCUMENTS, len(file))
@@ -117,16 +117,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     known = file.doc_ids.values(max(first - file.without_id, 0), max(last - file.without_id, 0))
                     doc_ids = [None] * (last - first - len(known)) + [int(x) + file.smallest for x in known]
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([shard] * (last - first), pa.int64()), pa.array(doc_ids, pa.int64()),
-                        pa.array(starts, pa.int64()), pa.array(ends - starts, pa.int64()),
+                        pa.array(doc_ids, pa.int64()), pa.array(before + starts, pa.int64()), pa.array(ends - starts, pa.int64()),
                         pa.array([tokens[4 * (a - start):4 * (b - start)] for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                    ], names=["shard", "doc_id", "shard_start", "n_tokens", "ids"])
+                    ], names=["doc_id", "start", "n_tokens", "ids"])
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    documents = files.select("shard", "file").repartition(max(1, files.count())).mapInArrow(run, DOCUMENT)
-    return (documents.join(offsets, "shard")
-            .select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids"))
+    return (files.select(F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"), "file")
+            .repartition(max(1, files.count())).mapInArrow(run, DOCUMENT))
 
 
 def token_file_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

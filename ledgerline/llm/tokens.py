@@ -5,20 +5,32 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from ledgerline.llm.words import Words, text_slices
+
 #: Words that a worker remembers at most; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 600_000
-GROUP_CHARS = 1_000_000
+REMEMBERED_WORDS = 3_000_000
+
+_GAP = np.isin(np.arange(256), [0x20, 0x0A])
+_OTHER_SPACE = np.isin(np.arange(256), [0x09, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F])
+_LONG_SPACES = [chr(x).encode() for x in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
-_WORDS = re.compile(r"[^ \n]+")
-_WORDS_AND_GAPS = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
-#: Other white space before a space or line feed: cutting there could split a run of white space.
-_MIXED_GAP = re.compile(r"[^\S \n][ \n]")
+
+def _mixed_gaps(data: np.ndarray) -> np.ndarray:
+    """Where other white space stands before a space or line feed; a cut there could split a run of white space."""
+    places = [np.flatnonzero(_OTHER_SPACE[data[:-1]] & _GAP[data[1:]])]
+    leads = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    for space in _LONG_SPACES:
+        found = leads[leads + len(space) < len(data)]
+        for k, byte in enumerate(space):
+            found = found[data[found + k] == byte]
+        places.append(found[_GAP[data[found + len(space)]]])
+    return np.concatenate(places)
 
 
 class WordEncoder:
@@ -28,47 +40,90 @@ class WordEncoder:
     of its words in a row.  This holds for byte-level tokenizers with the usual split pattern
     (a word takes the white space before it along) and for tokenizers whose split drops white
     space.  Files of any other kind are encoded text by text.
+
+    Words are found, looked up by a 64-bit hash and replaced by their ids with numpy, many texts at a time.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             split = json.load(file).get("pre_tokenizer") or {}
         first = split["pretokenizers"][0] if split.get("type") == "Sequence" else split
-        self.words, self.mixed = None, None
-        if first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space"):
-            self.words, self.mixed = _WORDS_AND_GAPS, _MIXED_GAP
-        elif first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert") and " " not in first["pattern"].get("Regex", " "):
-            self.words = _WORDS
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self.words is None:
-            return self._encode(texts)
-        split = [None if self.mixed and self.mixed.search(x) else self.words.findall(x) for x in texts]
-        new = list(set().union(*(x for x in split if x)).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*(x for x in split if x)))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        of = self.known.__getitem__
-        return [self._encode([text])[0] if words is None else b"".join(map(of, words)) for text, words in zip(texts, split, strict=True)]
-
-    def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
-        """Encode texts in order, some at a time; None counts as empty."""
-        group, chars = [], 0
-        for text in texts:
-            group.append(text or "")
-            chars += len(group[-1])
-            if chars >= GROUP_CHARS:
-                yield from self.encode(group)
-                group, chars = [], 0
-        yield from self.encode(group)
+        self.with_gaps = first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space")
+        self.by_word = self.with_gaps or (first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
+                                          and " " not in first["pattern"].get("Regex", " "))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.places, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> Words:
+        inside = ~_GAP[data]
+        last = np.zeros(len(data) + 1, bool)
+        last[offsets] = True
+        closing = inside & (last[1:] | ~np.append(inside[1:], False))
+        if self.with_gaps:  # a word starts where the one before ends; white space at a text's end is a word
+            closing |= last[1:]
+        ends = np.flatnonzero(closing) + 1
+        if self.with_gaps:
+            starts = np.maximum(np.append(0, ends[:-1]), offsets[np.searchsorted(offsets, ends) - 1]) if len(ends) else ends
+        else:
+            starts = np.flatnonzero(inside & (last[:-1] | ~np.append(False, inside[:-1])))
+        return Words(data, starts, ends, np.diff(np.searchsorted(ends, offsets, "right")))
+
+    def _learn(self, words: Words, hashes: np.ndarray, which: np.ndarray) -> None:
+        """Encode and remember words; ``hashes`` are those of ``which``, in ascending order."""
+        data = words.data.tobytes()
+        encoded = self._encode([data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[which].tolist(), words.ends[which].tolist(), strict=True)])
+        lengths = np.array([len(x) for x in encoded], np.int64)
+        total = int(lengths.sum())
+        if self.used + total > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros(max(total, len(self.ids)), np.uint32)))
+        self.ids[self.used:self.used + total] = np.fromiter((i for x in encoded for i in x), np.uint32, total)
+        at = np.searchsorted(self.hashes, hashes)
+        self.places = np.insert(self.places, at, self.used + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.used += total
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids start and end."""
+        words = self._split(data, offsets)
+        hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
+            self._forget()
+        known = np.isin(hashes, self.hashes, assume_unique=True)
+        if not known.all():
+            self._learn(words, hashes[~known], first[~known])
+        entry = np.searchsorted(self.hashes, hashes)[word]
+        lengths = self.lengths[entry]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = self.ids[np.arange(total) + np.repeat(self.places[entry] - (ends - lengths), lengths)]
+        return ids, np.append(0, ends)[np.append(0, np.cumsum(words.counts))]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a string or binary column, in order; NULL counts as empty."""
+        for _, _, data, offsets in text_slices(texts):
+            whole = np.zeros(len(offsets) - 1, bool)
+            if not self.by_word:
+                whole[:] = True
+            elif self.with_gaps and len(data):
+                whole[np.searchsorted(offsets, _mixed_gaps(data), "right") - 1] = True
+            ids, places = self._encode_words(data, offsets) if not whole.all() else (np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64))
+            content = ids.astype("<u4").tobytes()
+            for number, alone in enumerate(whole.tolist()):
+                if alone:
+                    text = data[offsets[number]:offsets[number + 1]].tobytes().decode("utf-8", "replace")
+                    yield np.array(self._encode([text])[0], "<u4").tobytes()
+                else:
+                    yield content[4 * places[number]:4 * places[number + 1]]
 
 
 @functools.lru_cache(maxsize=2)

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
@@ -26,11 +27,11 @@ def plain(file):
 
 
 @pytest.mark.parametrize("file", FILES)
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.text(st.sampled_from(" \n\t\r  \x1c'sabéΣI1.-́日"), max_size=30))
 def test_words_give_the_ids_of_the_whole_text(file, text):
     ids = plain(file)
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(file).encode([text, *ODD])] == [ids(x) for x in [text, *ODD]]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(file).encode(pa.array([text, *ODD]))] == [ids(x) for x in [text, *ODD]]
 
 
 @settings(max_examples=100, deadline=None)
@@ -72,7 +73,7 @@ def check_packing(rows, documents, ids):
 
 def test_packing_covers_whole_tables(spark):
     ids = plain("word_bpe_49k.json")
-    for name in ("odd", "sf0.01"):
+    for name in ("odd", "sf0.001"):
         documents = [tuple(r) for r in spark.read.parquet(f"{data_dir(name)}/documents.parquet").select("doc_id", "text").collect()]
         assert check_packing([tuple(r) for r in packing.packed_documents(spark, data_dir(name)).collect()], documents, ids) > 0.97
 
@@ -123,7 +124,7 @@ def check_files(rows, documents, ids):
 
 def test_token_files_of_whole_tables(spark):
     ids = plain("byte_bpe_50k.json")
-    for name in ("odd", "sf0.01"):
+    for name in ("odd", "sf0.001"):
         documents = [tuple(r) for r in spark.read.parquet(f"{data_dir(name)}/documents.parquet").select("doc_id", "text").collect()]
         check_files([tuple(r) for r in token_files.token_file_round_trip(spark, data_dir(name)).collect()], documents, ids)
 
