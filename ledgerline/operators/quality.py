@@ -36,7 +36,7 @@ def sorted_value_domain(df: DataFrame, col: str) -> DataFrame:
 
 def distinct_count(df: DataFrame, col: str) -> Column:
     """Aggregate: number of distinct values, NULL counted as one value."""
-    return (F.count_distinct(F.col(col)) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0)))
+    return (F.count_distinct(F.col(col)) + F.coalesce(F.max(F.when(F.col(col).isNull(), 1).otherwise(0)), F.lit(0)))
 
 
 def table_row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name",

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -48,11 +49,16 @@ def commit(spark: SparkSession, root: str, run_id: str) -> None:
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
-    """The latest committed run of ``root``, or None before the first commit."""
+    """The latest committed run of ``root``, or None before the first commit.
+
+    Only a missing log means that nothing was committed; any other failure to read it is raised.
+    """
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).json(_commit_path(root))
         latest = log.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if latest is None else latest["run_id"]
 

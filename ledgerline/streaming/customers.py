@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline import session
 from ledgerline.plans import customers, sql_parts as sp
 from ledgerline.sources import extracts as ex
-from ledgerline.streaming.sources import extract_stream
+from ledgerline.streaming.sources import delivered, extract_stream
 
 
 def start_customer_upsert(spark: SparkSession, landing_dir: str, store_path: str, checkpoint_path: str,
@@ -34,8 +34,7 @@ def start_customer_upsert(spark: SparkSession, landing_dir: str, store_path: str
 def stream_customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the customer extract of ``source_dir`` into the store; return silver customers."""
     root = session.scratch_path(spark, "stream-customers")
-    query = start_customer_upsert(spark, source_dir, f"{root}/store", f"{root}/checkpoint",
-                                  file_glob=f"{ex.CUSTOMERS}.parquet")
+    query = start_customer_upsert(spark, delivered(source_dir, ex.CUSTOMERS), f"{root}/store", f"{root}/checkpoint")
     query.awaitTermination()
     return customers.stored_silver_customers(spark, f"{root}/store")
 

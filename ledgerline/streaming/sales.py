@@ -19,7 +19,7 @@ from ledgerline import session, settings
 from ledgerline.operators import merge
 from ledgerline.plans import silver, sql_parts as sp
 from ledgerline.sources import extracts as ex
-from ledgerline.streaming.sources import extract_stream
+from ledgerline.streaming.sources import delivered, extract_stream
 
 
 def start_sales_to_silver(spark: SparkSession, landing_dir: str, silver_path: str, checkpoint_path: str,
@@ -68,8 +68,7 @@ def read_daily_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sales extract of ``source_dir`` into silver; return the silver lines."""
     root = session.scratch_path(spark, "stream-sales")
-    query = start_sales_to_silver(spark, source_dir, f"{root}/silver", f"{root}/checkpoint",
-                                  file_glob=f"{ex.SALES}.parquet")
+    query = start_sales_to_silver(spark, delivered(source_dir, ex.SALES), f"{root}/silver", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/silver").drop("dwh_create_date")
 
@@ -77,8 +76,7 @@ def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sales extract of ``source_dir`` into daily totals; return them."""
     root = session.scratch_path(spark, "stream-daily")
-    query = start_daily_sales(spark, source_dir, f"{root}/totals", f"{root}/checkpoint",
-                              file_glob=f"{ex.SALES}.parquet")
+    query = start_daily_sales(spark, delivered(source_dir, ex.SALES), f"{root}/totals", f"{root}/checkpoint")
     query.awaitTermination()
     return read_daily_totals(spark, f"{root}/totals")
 
