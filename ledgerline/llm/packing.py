@@ -62,7 +62,7 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         active[best] = True
         while True:
             chosen = np.flatnonzero(active)
-            solved = np.linalg.lstsq(products[np.ix_(chosen, chosen)], target[chosen], rcond=None)[0]
+            solved = np.linalg.solve(products[np.ix_(chosen, chosen)] + 1e-9 * np.eye(len(chosen)), target[chosen])
             if (solved > 0).all():
                 x[:] = 0
                 x[chosen] = solved
