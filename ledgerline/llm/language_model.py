@@ -4,7 +4,8 @@
    this table has a fixed size and goes to every task.
 2. Pairs of words are dealt into parts by a hash.  Each part counts its pairs and scores their occurrences at once, so the
    count table is never gathered in one place, and a part's size does not depend on the corpus.
-3. The scores are summed per document.
+3. Each part sends one list of scores back to each batch of documents that dealt it pairs.  A batch adds up its
+   lists, so no row is made for every document and part.
 
 A pair seen at least twice scores count(pair) / count(first word); others back off to 0.4 x the second word's
 share of the corpus.  Pairs of the ``HOT`` most frequent words could overfill a part.  They are few, so
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.text_columns import lists
@@ -29,7 +32,10 @@ HOT = 256
 BACKOFF = 0.4
 PART_PAIRS = 4_000_000
 
-SCORED = "part int, doc_ids array<long>, numbers array<int>, sums array<double>, pairs binary"
+#: Part -1 names the documents of a batch, with their numbers of words and first sums.  The other parts
+#: refer to documents by their places in the batch, with their numbers of pairs or the sums of these pairs' scores.
+DEALT = "part int, batch long, documents array<long>, numbers array<int>, sums array<double>, pairs binary"
+RETURNED = "part int, batch long, documents array<long>, numbers array<int>, sums array<double>"
 
 
 @dataclass
@@ -109,8 +115,10 @@ def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         share = known.counts / max(1, known.counts.sum())
+        sender = (TaskContext.get().partitionId() << 32) - 1
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column(1)):
+                sender += 1
                 numbers, owners, later, counts = _pairs(known, data, offsets)
                 ids = batch.column(0).slice(row, end - row)
                 first, second, owner = numbers[later - 1], numbers[later], owners[later]
@@ -123,11 +131,11 @@ def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 order = np.argsort(part, kind="stable")
                 pair, owner = pair[order], owner[~hot][order]
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                yield _row(-1, ids, counts, sums, b"")
+                yield _row(-1, sender, ids, counts, sums, b"")
                 for number in np.flatnonzero(np.diff(cuts)).tolist():
                     mine = slice(cuts[number], cuts[number + 1])
                     has, times = np.unique(owner[mine], return_counts=True)
-                    yield _row(number, ids.take(pa.array(has)), times, np.zeros(0), pair[mine].tobytes())
+                    yield _row(number, sender, pa.array(has), times, np.zeros(0), pair[mine].tobytes())
 
     def score_part(table: pa.Table) -> pa.Table:
         known = shared.value
@@ -136,20 +144,34 @@ def score_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         scores = known.score((distinct >> np.uint64(32)).astype(np.int64), (distinct & np.uint64(0xFFFFFFFF)).astype(np.int64), times)[place]
         numbers = table["numbers"].combine_chunks().flatten().to_numpy()
         sums = np.add.reduceat(scores, np.cumsum(numbers) - numbers)
-        return pa.table({"doc_id": table["doc_ids"].combine_chunks().flatten(), "n_words": pa.array(np.zeros(len(sums), np.int64)), "sum": sums})
-
-    dealt = source.mapInArrow(deal, SCORED).checkpoint()
-    near = dealt.filter("part < 0").select(F.explode(F.arrays_zip("doc_ids", "numbers", "sums")).alias("x")).selectExpr("x.doc_ids doc_id", "CAST(x.numbers AS long) n_words", "x.sums sum")
-    far = dealt.filter("part >= 0").groupBy("part").applyInArrow(score_part, "doc_id long, n_words long, sum double")
-    return (near.union(far).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("log_score"))
+        owners = pc.list_value_length(table["documents"]).to_numpy()
+        return table.drop_columns(["sums", "pairs"]).append_column("sums", lists(sums, owners))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        named = pc.less(table["part"], 0)
+        batch, scored = table.filter(named), table.filter(pc.invert(named))
+        places, scores, sums = (_flat(x) for x in (scored["documents"], scored["sums"], batch["sums"]))
+        return pa.table({"doc_id": batch["documents"].combine_chunks().flatten(), "n_words": _flat(batch["numbers"]).astype(np.int64),
+                         "sum": sums + np.bincount(places, scores, len(sums))})
+
+    dealt = source.mapInArrow(deal, DEALT).checkpoint()
+    scored = dealt.filter("part >= 0").groupBy("part").applyInArrow(score_part, RETURNED)
+    return (dealt.filter("part < 0").drop("pairs").union(scored)
+            .groupBy("batch").applyInArrow(add_up, "doc_id long, n_words long, sum double")
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("sum").alias("log_score"))
             .withColumn("mean_score", F.expr("log_score / nullif(n_words, 0)")))
 
 
-def _row(part: int, ids: pa.Array, numbers: np.ndarray, sums: np.ndarray, pairs: bytes) -> pa.RecordBatch:
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
+def _row(part: int, batch: int, documents: pa.Array, numbers: np.ndarray, sums: np.ndarray, pairs: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
-        pa.array([part], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+        pa.array([part], pa.int32()), pa.array([batch], pa.int64()),
+        pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
         lists(numbers.astype(np.int32), np.array([len(numbers)])), lists(sums.astype(np.float64), np.array([len(sums)])),
-        pa.array([pairs], pa.binary())], names=["part", "doc_ids", "numbers", "sums", "pairs"])
+        pa.array([pairs], pa.binary())], names=["part", "batch", "documents", "numbers", "sums", "pairs"])
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
