@@ -1,7 +1,7 @@
 """Warehouse jobs: date normalisation, layer loads, publication and the full refresh.
 
 A warehouse lives under one root folder with one sub-folder per layer
-(``extracts``, ``bronze``, ``silver``, ``quality``, ``gold``).  Every load
+(``bronze``, ``silver``, ``quality``, ``gold``).  Every load
 writes all tables of its layer into a new run folder and then commits the
 layer in one step (see ``ledgerline.sources.tables``), so a failed or stopped
 load never leaves a layer half replaced, and rerunning a stopped refresh with
@@ -25,7 +25,7 @@ from ledgerline.plans import checks, gold, sql_parts as sp
 from ledgerline.plans.model import SalesWarehouse
 from ledgerline.sources import csv, extracts as ex, tables
 
-BRONZE, SILVER, GOLD, QUALITY, EXTRACTS = "bronze", "silver", "gold", "quality", "extracts"
+BRONZE, SILVER, GOLD, QUALITY = "bronze", "silver", "gold", "quality"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
@@ -99,7 +99,7 @@ def create_layers(spark: SparkSession, warehouse_root: str) -> None:
     """Set up every layer of a warehouse.  A layer with no committed run gets
     empty typed tables, so readers of a new warehouse see tables, not errors;
     existing layers are kept."""
-    layers = (EXTRACTS, BRONZE, SILVER, QUALITY, GOLD)
+    layers = (BRONZE, SILVER, QUALITY, GOLD)
     with ThreadPoolExecutor(max_workers=len(layers)) as pool:
         list(pool.map(lambda layer: tables.create_table_root(spark, layer_root(warehouse_root, layer)), layers))
     empty = {layer: frames for layer, frames in empty_layer_tables(spark).items()
@@ -163,13 +163,18 @@ def normalize_extract_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ layer loads
 
 def load_bronze_layer(spark: SparkSession, source_dir: str, warehouse_root: str, run_id: str,
-                      fmt: str = "parquet") -> list[tuple[str, str, int, float]]:
-    """Load the six extracts unchanged as the bronze layer, all six or none."""
+                      fmt: str = "parquet", iso_dates: bool = False) -> list[tuple[str, str, int, float]]:
+    """Load the six extracts as the bronze layer, all six or none.
+
+    They are stored unchanged, or with the dates of sales and customers
+    rewritten as ISO text if ``iso_dates`` is set."""
     src = ex.Extracts(spark, source_dir, fmt)
+    rewrite = {ex.SALES: normalized_sales_extract, ex.CUSTOMERS: normalized_customer_extract} if iso_dates else {}
     frames = {}
     for table in ex.TABLES:
         try:
-            frames[table] = src.read(table)
+            extract = src.read(table)
+            frames[table] = rewrite[table](extract) if table in rewrite else extract
         except Exception as exc:
             raise LoadError(BRONZE, table, exc) from exc
     return write_layer(BRONZE, warehouse_root, run_id, frames)
@@ -283,13 +288,13 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and seconds per loaded bronze and silver table, plus layer totals."""
     root, run_id = session.scratch_path(spark, "warehouse"), tables.new_run_id()
-    entries = load_bronze_layer(spark, source_dir, root, run_id)
-    entries += load_silver_layer(spark, root, run_id)
-    totals = {}
-    for layer, _, rows, seconds in entries:
-        r, s = totals.get(layer, (0, 0.0))
-        totals[layer] = (r + rows, s + seconds)
-    entries += [(layer, "*", r, s) for layer, (r, s) in totals.items()]
+    entries = []
+    for layer, load in ((BRONZE, lambda: load_bronze_layer(spark, source_dir, root, run_id)),
+                        (SILVER, lambda: load_silver_layer(spark, root, run_id))):
+        started = time.monotonic()
+        loaded = load()
+        # Tables are written side by side, so a layer takes less than the sum of their times.
+        entries += [*loaded, (layer, "*", sum(rows for _, _, rows, _ in loaded), time.monotonic() - started)]
     report = spark.createDataFrame(entries, _REPORT)
     write_layer("report", root, run_id, {"load_report": report})
     return read_layer(spark, root, "report", "load_report")
@@ -299,29 +304,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str,
                       as_of: _dt.date = settings.DEFAULT_AS_OF,
                       loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT,
                       fmt: str = "parquet") -> DataFrame:
-    """Run the whole warehouse: normalise dates, load bronze and silver, store
+    """Run the whole warehouse: load bronze with normalised dates, then silver, store
     the quality report and publish gold.  Layers already committed under
     ``run_id`` are skipped, so a stopped refresh resumes where it stopped.
     Returns one row per stored table with its layer and row count."""
-    create_layers(spark, warehouse_root)
-    extracts_root = layer_root(warehouse_root, EXTRACTS)
-    if not layer_committed(spark, warehouse_root, EXTRACTS, run_id):
-        target = tables.run_path(extracts_root, run_id)
-        src = ex.Extracts(spark, source_dir, fmt)
-        normalized = {ex.SALES: normalized_sales_extract(src.read(ex.SALES)),
-                      ex.CUSTOMERS: normalized_customer_extract(src.read(ex.CUSTOMERS))}
-
-        def copy(table: str) -> None:
-            df = normalized[table] if table in normalized else src.read(table)
-            df.write.mode("overwrite").parquet(ex.extract_path(target, table))
-
-        with ThreadPoolExecutor(max_workers=len(ex.TABLES)) as pool:
-            list(pool.map(copy, ex.TABLES))
-        tables.commit(spark, extracts_root, run_id)
-    normalized_dir = tables.table_path(spark, extracts_root)
     written = []
     if not layer_committed(spark, warehouse_root, BRONZE, run_id):
-        written += load_bronze_layer(spark, normalized_dir, warehouse_root, run_id)
+        written += load_bronze_layer(spark, source_dir, warehouse_root, run_id, fmt, iso_dates=True)
     if not layer_committed(spark, warehouse_root, SILVER, run_id):
         written += load_silver_layer(spark, warehouse_root, run_id, as_of, loaded_at)
     if not layer_committed(spark, warehouse_root, QUALITY, run_id):

@@ -99,13 +99,8 @@ def test_refresh_resumes_and_repeats_identically(spark, scratch):
     source = oracle.data_dir("sf0.001")
     root = os.path.join(scratch, "wh")
     run = "run-1"
-    # A refresh stopped after its bronze layer: only extracts and bronze are committed.
-    src = ex.Extracts(spark, source)
-    target = tables.run_path(jobs.layer_root(root, jobs.EXTRACTS), run)
-    for table in ex.TABLES:
-        src.read(table).write.parquet(ex.extract_path(target, table))
-    tables.commit(spark, jobs.layer_root(root, jobs.EXTRACTS), run)
-    jobs.load_bronze_layer(spark, tables.table_path(spark, jobs.layer_root(root, jobs.EXTRACTS)), root, run)
+    # A refresh stopped after its bronze layer.
+    jobs.load_bronze_layer(spark, source, root, run, iso_dates=True)
     resumed = sorted(map(tuple, jobs.refresh_warehouse(spark, source, root, run).collect()))
     fresh = sorted(map(tuple, jobs.refresh_warehouse(spark, source, os.path.join(scratch, "wh2"), "x").collect()))
     assert resumed == fresh
@@ -135,7 +130,7 @@ def test_load_report_rows_and_totals(spark):
     for layer in ("bronze", "silver"):
         parts = [r for (lay, t), r in report.items() if lay == layer and t != "*"]
         assert report[(layer, "*")]["rows"] == sum(r["rows"] for r in parts)
-        assert all(r["seconds"] >= 0 for r in parts)
+        assert report[(layer, "*")]["seconds"] >= max(r["seconds"] for r in parts) > 0
     raw_sales = spark.read.parquet(f"{source}/crm_sales_details.parquet").count()
     assert report[("bronze", ex.SALES)]["rows"] == raw_sales == report[("silver", ex.SALES)]["rows"]
 
