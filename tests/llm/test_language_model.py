@@ -46,3 +46,17 @@ def test_odd_rows(spark):
     check(language_model.score_texts(documents).collect(), plain(rows, 500_000))
     assert language_model.score_texts(documents, vocabulary=1).filter("doc_id = 2 AND mean_score IS NULL AND log_score = 0").count() == 1
     assert language_model.score_texts(documents.limit(0)).count() == 0
+
+
+def test_rare_words_keep_their_own_counts(spark):
+    # Invented texts: rare words that repeat, open texts, and stand next to frequent and to rare ones.
+    rows = [(1, "the x1 x2 the x1 x2 x3"), (2, "x1 the the the x4 x5"), (3, "x4 x5 x5 x5 the"), (4, "x6"), (5, "the x7 the x1"), (None, "x2 x3 X2 x3")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for held in (0, 1, 3, 100):
+        check(language_model.score_texts(documents, vocabulary=held).collect(), plain(rows, 500_000))
+
+
+def test_scores_do_not_depend_on_the_words_held(spark):
+    folder = data_dir("sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    check(language_model.score_texts(documents, vocabulary=1000).collect(), plain([tuple(r) for r in documents.collect()], 500_000))
