@@ -19,8 +19,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return ngram_join.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of texts that share 80 per cent of their runs of five words."""
+    return ngram_join.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
