@@ -42,3 +42,16 @@ def test_boilerplate_depletes_documents(spark):
     assert kept == {40: 1, 41: 1, 50: 30}
     assert {r["n_boilerplate_words"] for r in got if r["id"] == 40} == {66}
     assert quality_rules.judge(documents.limit(0)).count() == 0
+
+
+def test_boilerplate_lines_are_cut_out_of_texts(spark):
+    # Invented pages of one host with a shared notice above, between and below their own lines.
+    rows = [(i, f"All rights  RESERVED\n\nown line {i}\nall rights reserved\n  more {i}\nSee also", "a") for i in range(25)]
+    rows += [(30, "All rights reserved\nother host", "b"), (31, None, "a"), (32, "", "a"), (33, "See also", "a")]
+    documents = spark.createDataFrame(rows, "id long, text string, source string")
+    got = quality_rules.drop_boilerplate(documents)
+    assert got.columns == documents.columns
+    texts = {r["id"]: r["text"] for r in got.collect()}
+    assert texts == {i: f"\nown line {i}\n  more {i}\n" for i in range(25)} | {30: rows[25][1], 31: None, 32: "", 33: ""}
+    left = {r["id"]: r["n_words"] - r["n_boilerplate_words"] for r in quality_rules.judge(documents).collect()}
+    assert left == {i: len(WORD.findall(t or "")) for i, t in texts.items()}
