@@ -2,7 +2,7 @@
 
 Each text is measured once: its words, symbols, repeated lines and repeated word windows.
 The same pass hashes its normalised lines.  Spark then counts, for each host, how many
-distinct texts hold a line; lines above the limit are boilerplate.  A document
+documents hold a line; lines above the limit are boilerplate.  A document
 that is mostly boilerplate is depleted and rejected.  For this only hashes and counts are shuffled,
 never texts.  ``drop_boilerplate`` returns the texts without such lines.
 """
@@ -22,7 +22,7 @@ from ledgerline.llm.text_columns import lists, with_text_columns
 from ledgerline.llm.words import FOLD, SPACE, Words, mix, split_words, text_slices, windows
 from ledgerline.session import ensure_checkpoint_dir
 
-#: A line is boilerplate when more distinct texts of one host hold it.
+#: A line is boilerplate when more documents of one host hold it.
 MOST_TEXTS = 20
 #: A document is depleted when less than this share of its words is outside boilerplate lines.
 LEAST_KEPT = 0.2
@@ -112,15 +112,17 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
 def _measured(documents: DataFrame, text: str, host: str, keep_text: bool = False) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     return (with_text_columns(documents, text, MEASURES + LINES, lambda: measure, keep_text)
-            .withColumn("_host", F.xxhash64(F.col(host))))
+            .withColumns({"_host": F.xxhash64(F.col(host)), "_document": F.xxhash64(*(c for c in documents.columns if c != text))}))
 
 
 def _boilerplate(measured: DataFrame, most_texts: int) -> DataFrame:
     """``_host``, ``text_hash``, ``line`` and ``words`` for the boilerplate lines of each distinct text."""
-    texts = measured.filter("n_words > 0").dropDuplicates(["_host", "text_hash"])
-    lines = (texts.select("_host", "text_hash", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("line"))
-             .groupBy("_host", "text_hash", F.col("line.line_hashes").alias("line")).agg(F.sum("line.line_words").alias("words")))
-    frequent = lines.groupBy("_host", "line").count().filter(F.col("count") > most_texts)
+    full = measured.filter("n_words > 0")
+    copies = full.select("_host", "text_hash", "_document").distinct().groupBy("_host", "text_hash").agg(F.count("*").alias("copies"))
+    texts = full.dropDuplicates(["_host", "text_hash"]).join(copies, ["_host", "text_hash"])
+    lines = (texts.select("_host", "text_hash", "copies", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("line"))
+             .groupBy("_host", "text_hash", "copies", F.col("line.line_hashes").alias("line")).agg(F.sum("line.line_words").alias("words")))
+    frequent = lines.groupBy("_host", "line").agg(F.sum("copies").alias("documents")).filter(F.col("documents") > most_texts)
     salted = frequent.select("_host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     return lines.withColumn("salt", F.pmod("text_hash", F.lit(SALTS)).cast("int")).join(salted, ["_host", "line", "salt"])
 
@@ -132,15 +134,16 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", most_t
     The measures are ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in windows of three that occur
     again), ``base_failed`` (under 50 words, or over half of them repeated) and
-    ``n_boilerplate_words`` (words in lines that more than ``most_texts`` distinct texts of the
+    ``n_boilerplate_words`` (words in lines that more than ``most_texts`` documents of the
     host hold, ignoring case and spacing).  NULL and empty texts fail; documents without a
-    host share one; copies of a text count once and get the same verdict.
+    host share one.  Copies of a text all count and get the same verdict; rows that are equal in all columns are
+    one document.
     """
     measured = _measured(documents, text, host).checkpoint()
     lost = _boilerplate(measured, most_texts).groupBy("_host", "text_hash").agg(F.sum("words").alias("n_boilerplate_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (measured.drop("line_hashes", "line_words").join(lost, ["_host", "text_hash"], "left").drop("_host", "text_hash")
+    return (measured.drop("line_hashes", "line_words").join(lost, ["_host", "text_hash"], "left").drop("_host", "text_hash", "_document")
             .fillna(0, ["n_boilerplate_words"]).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= least_kept * F.col("n_words"))))
 

@@ -55,3 +55,11 @@ def test_boilerplate_lines_are_cut_out_of_texts(spark):
     assert texts == {i: f"\nown line {i}\n  more {i}\n" for i in range(25)} | {30: rows[25][1], 31: None, 32: "", 33: ""}
     left = {r["id"]: r["n_words"] - r["n_boilerplate_words"] for r in quality_rules.judge(documents).collect()}
     assert left == {i: len(WORD.findall(t or "")) for i, t in texts.items()}
+
+
+def test_lines_of_verbatim_copies_count_for_each_document(spark):
+    # Invented pages: one text stands in 21 documents of host a and in 20 of host b.
+    page = " ".join(f"w{k}" for k in range(60))
+    rows = [(i, page, "a") for i in range(21)] + [(100 + i, page, "b") for i in range(20)] + [(100, page, "b")] * 5
+    got = quality_rules.judge(spark.createDataFrame(rows, "id long, text string, source string")).collect()
+    assert {(r["source"], r["n_boilerplate_words"], r["kept"]) for r in got} == {("a", 60, False), ("b", 0, True)}
