@@ -24,13 +24,15 @@ def with_text_columns(documents: DataFrame, text: str, fields: list[StructField]
     if clash := {f.name for f in fields} & set(documents.columns):
         raise ValueError(f"rename these columns first: {sorted(clash)}")
     kept = [c for c in documents.columns if keep_text or c != text]
-    marked = documents.select(*kept, F.col(text).cast("binary").alias("_bytes"))
+    # A text that stays in the result is sent once and read from its own column.
+    marked = documents if keep_text else documents.select(*kept, F.col(text).cast("binary").alias("_bytes"))
+    source = documents.columns.index(text) if keep_text else len(kept)
     schema = StructType([documents.schema[c] for c in kept] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(len(kept))):
+            for first, last, data, offsets in text_slices(batch.column(source)):
                 rest = [batch.column(i).slice(first, last - first) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*rest, *compute(data, offsets)], names=schema.names)
 

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.words import Words, text_slices
 
-#: Words that a worker remembers at most; beyond that it forgets them all and starts again.
-REMEMBERED_WORDS = 3_000_000
+#: Memory for the words that a worker remembers; beyond that it forgets them all and starts again.
+REMEMBERED_BYTES = 48_000_000
 
 _GAP = np.isin(np.arange(256), [0x20, 0x0A])
 _OTHER_SPACE = np.isin(np.arange(256), [0x09, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F])
@@ -96,7 +96,8 @@ class WordEncoder:
         """The ids of all texts end to end, and where each text's ids start and end."""
         words = self._split(data, offsets)
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
+        # A hash, a place and a length for each word, and the ids.
+        if 24 * (len(self.hashes) + len(hashes)) + 4 * self.used > REMEMBERED_BYTES:
             self._forget()
         known = np.isin(hashes, self.hashes, assume_unique=True)
         if not known.all():
@@ -126,13 +127,13 @@ class WordEncoder:
                     yield content[4 * places[number]:4 * places[number + 1]]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
 def encoder(file: str, folder: str | None = None) -> WordEncoder:
-    """The encoder of a tokenizers file, kept while this process lives.
+    """The encoder of a tokenizers file, kept until this process asks for another one.
 
     ``folder`` defaults to the folder that TOKENIZER_DIR names in this process.
     """

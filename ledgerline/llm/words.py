@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _BYTES = np.arange(256)
 #: The ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
