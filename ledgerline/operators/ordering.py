@@ -64,6 +64,29 @@ def with_ordinal(df: DataFrame, name: str, order: Sequence[Column],
             .drop("_part", "_pos", "_offset"))
 
 
+def rows_below(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``: how many rows have a strictly lower ``value``, NULL being lower than any value.
+
+    Rows are counted per distinct value, and these counts are added up over range partitions, so neither a
+    value that many rows share nor a column of different values moves the table into one task.
+    """
+    from ledgerline.operators import joins
+
+    session.ensure_checkpoint_dir(df.sparkSession)
+    order = F.col("_value").asc_nulls_first()
+    counts = (df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+              .repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint())
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("_part").agg(F.sum("_n").alias("_n"))
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(earlier.orderBy("_part")), F.lit(0)).alias("_offset"))
+    inside = F.coalesce(F.sum("_n").over(earlier.partitionBy("_part").orderBy(order)), F.lit(0))
+    below = counts.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
+    keys = _null_safe_keys(["_value"], "_b")
+    below = below.select(*[c.alias(k) for k, c in keys.items()], (F.col("_offset") + F.col("_inside")).cast("bigint").alias(out))
+    own = _null_safe_keys([value], "_v")
+    return joins.balanced_join(df.withColumns(own), below, list(own), list(keys), "left").select(*df.columns, out)
+
+
 def assign_surrogate_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
     """Add a dense 1..N key in ``order`` as the first column."""
     numbered = with_ordinal(df, name, order)

@@ -20,6 +20,8 @@ SALES = "crm_sales_details"
 DEMOGRAPHICS = "erp_cust_az12"
 LOCATIONS = "erp_loc_a101"
 CATEGORIES = "erp_px_cat_g1v2"
+# The CRM's log of its delivery files; it says how orders arrived and is not loaded into the warehouse.
+DELIVERIES = "crm_sales_deliveries"
 
 TABLES = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)
 
@@ -49,6 +51,7 @@ SCHEMAS: dict[str, StructType] = {
     DEMOGRAPHICS: schema_of("cid STRING, bdate DATE, gen STRING"),
     LOCATIONS: schema_of("cid STRING, cntry STRING"),
     CATEGORIES: schema_of("id STRING, cat STRING, subcat STRING, maintenance STRING"),
+    DELIVERIES: schema_of("delivery_id BIGINT, sls_ord_num STRING"),
 }
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from ledgerline.sources.extracts import TABLES
+from ledgerline.sources.extracts import DELIVERIES, TABLES
 
 
 def data_dir(name: str) -> str:
@@ -19,7 +19,7 @@ def data_dir(name: str) -> str:
 
 def duckdb_rows(source_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for table in TABLES:
+    for table in (*TABLES, DELIVERIES):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source_dir}/{table}.parquet')")
     return con.execute(sql).fetchall()
 
