@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from ledgerline import session, settings
 from ledgerline.functions import dates
 from ledgerline.operators import ordering
-from ledgerline.plans import checks, gold, sql_parts as sp
+from ledgerline.plans import checks, gold, sql_parts as sp, views
 from ledgerline.plans.model import SalesWarehouse
 from ledgerline.sources import csv, extracts as ex, tables
 
@@ -190,9 +190,18 @@ def bronze_warehouse(spark: SparkSession, warehouse_root: str, as_of: _dt.date,
 def load_silver_layer(spark: SparkSession, warehouse_root: str, run_id: str,
                       as_of: _dt.date = settings.DEFAULT_AS_OF,
                       loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT) -> list[tuple[str, str, int, float]]:
-    """Rebuild the six silver tables from bronze with one load time, all or none."""
+    """Rebuild the six silver tables from bronze with one load time, all or none, and point the silver views to them."""
     wh = bronze_warehouse(spark, warehouse_root, as_of, loaded_at)
-    return write_layer(SILVER, warehouse_root, run_id, wh.silver_tables())
+    report = write_layer(SILVER, warehouse_root, run_id, wh.silver_tables())
+    publish_silver_names(spark, warehouse_root)
+    return report
+
+
+def publish_silver_names(spark: SparkSession, warehouse_root: str) -> None:
+    """Show the current silver tables as ``silver_<extract>``."""
+    base = tables.table_path(spark, layer_root(warehouse_root, SILVER))
+    for table in ex.TABLES:
+        views.publish_files(spark, views.silver_view(table), f"{base}/{table}")
 
 
 def silver_warehouse(spark: SparkSession, warehouse_root: str, as_of: _dt.date) -> SalesWarehouse:
@@ -217,7 +226,7 @@ def write_quality_report(spark: SparkSession, warehouse_root: str, run_id: str,
 
 def publish_gold_layer(spark: SparkSession, warehouse_root: str, run_id: str,
                        as_of: _dt.date = settings.DEFAULT_AS_OF) -> list[tuple[str, str, int, float]]:
-    """Store the dimensions and the fact built from the committed silver layer.
+    """Store the dimensions and the fact built from the committed silver layer, and publish them under their names.
 
     The dimensions are written first and the fact is keyed from the written
     dimensions, so all three agree on surrogate keys.
@@ -236,6 +245,8 @@ def publish_gold_layer(spark: SparkSession, warehouse_root: str, run_id: str,
     fact = gold.build_fact_sales(wh.silver_sales, dim_p, dim_c)
     report += _write_one(GOLD, "fact_sales", fact, f"{base}/fact_sales")
     tables.commit(spark, root, run_id)
+    for name in GOLD_TABLES:
+        views.publish_files(spark, name, f"{base}/{name}")
     return report
 
 
@@ -377,23 +388,14 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_warehouse(spark, source_dir, root, tables.new_run_id())
 
 
-def publish_gold_views(wh: SalesWarehouse) -> None:
-    """Create or replace temporary views ``dim_customers``, ``dim_products`` and
-    ``fact_sales``; the fact view reads the two dimension views.  Surrogate
-    keys are fixed when the views are published."""
-    spark = wh.spark
-    wh.dim_customers.createOrReplaceTempView("dim_customers")
-    wh.dim_products.createOrReplaceTempView("dim_products")
-    fact = gold.build_fact_sales(wh.silver_sales, spark.table("dim_products"), spark.table("dim_customers"))
-    fact.createOrReplaceTempView("fact_sales")
-
-
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the gold views, publish them again (views are replaced, not
+    """Load silver, publish the gold views over it twice (views are replaced, not
     duplicated), and count the rows read through each."""
-    wh = SalesWarehouse(spark, source_dir)
-    publish_gold_views(wh)
-    publish_gold_views(wh)
+    root = session.scratch_path(spark, "warehouse")
+    write_layer(SILVER, root, tables.new_run_id(), SalesWarehouse(spark, source_dir).silver_tables())
+    publish_silver_names(spark, root)
+    views.publish_live_gold(spark)
+    views.publish_live_gold(spark)
     out = None
     for name in GOLD_TABLES:
         part = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
