@@ -21,6 +21,8 @@ ERP_GENDER = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
 PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 # Category maintenance flag, matched exactly.
 MAINTENANCE_FLAG = {"Y": "Yes", "N": "No"}
+# The same flag where the ERP ships it as words or codes, matched exactly.
+MAINTENANCE_WORDS = {"Y": "Yes", "Yes": "Yes", "N": "No", "No": "No"}
 # Country codes that stand for a full country name, matched case-sensitively.
 COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 

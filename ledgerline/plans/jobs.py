@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerline import session, settings
-from ledgerline.functions import dates
+from ledgerline.functions import codes, dates
 from ledgerline.operators import ordering
 from ledgerline.plans import checks, gold, sql_parts as sp, views
 from ledgerline.plans.model import SalesWarehouse
@@ -95,17 +96,33 @@ def silver_products_schema_source(model: SalesWarehouse) -> DataFrame:
     return silver.cleanse_products_columns(raw, model.loaded_at)
 
 
+LAYERS = (BRONZE, SILVER, QUALITY, GOLD)
+
+
+def create_layer_roots(spark: SparkSession, warehouse_root: str) -> None:
+    """Give every layer that has no commit log yet an empty one."""
+    with ThreadPoolExecutor(max_workers=len(LAYERS)) as pool:
+        list(pool.map(lambda layer: tables.create_table_root(spark, layer_root(warehouse_root, layer)), LAYERS))
+
+
 def create_layers(spark: SparkSession, warehouse_root: str) -> None:
-    """Set up every layer of a warehouse.  A layer with no committed run gets
-    empty typed tables, so readers of a new warehouse see tables, not errors;
-    existing layers are kept."""
-    layers = (BRONZE, SILVER, QUALITY, GOLD)
-    with ThreadPoolExecutor(max_workers=len(layers)) as pool:
-        list(pool.map(lambda layer: tables.create_table_root(spark, layer_root(warehouse_root, layer)), layers))
-    empty = {layer: frames for layer, frames in empty_layer_tables(spark).items()
-             if tables.current_run(spark, layer_root(warehouse_root, layer)) is None}
-    with ThreadPoolExecutor(max_workers=max(1, len(empty))) as pool:
-        list(pool.map(lambda item: write_layer(item[0], warehouse_root, SETUP_RUN, item[1]), empty.items()))
+    """Set up every layer of a warehouse, and an empty typed table for each extract in bronze and silver.
+
+    Tables that exist are kept with their rows; a missing one is added to the layer's current run.
+    """
+    create_layer_roots(spark, warehouse_root)
+
+    def set_up(layer: str, frames: dict[str, DataFrame]) -> None:
+        root = layer_root(warehouse_root, layer)
+        run = tables.current_run(spark, root)
+        if run is None:
+            write_layer(layer, warehouse_root, SETUP_RUN, frames)
+            return
+        for name, empty in frames.items():
+            if not tables.exists(spark, f"{tables.run_path(root, run)}/{name}"):
+                empty.write.parquet(f"{tables.run_path(root, run)}/{name}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda item: set_up(*item), empty_layer_tables(spark).items()))
 
 
 def layer_committed(spark: SparkSession, warehouse_root: str, layer: str, run_id: str) -> bool:
@@ -162,13 +179,13 @@ def normalize_extract_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ layer loads
 
-def load_bronze_layer(spark: SparkSession, source_dir: str, warehouse_root: str, run_id: str,
+def load_bronze_layer(spark: SparkSession, source: ex.Source, warehouse_root: str, run_id: str,
                       fmt: str = "parquet", iso_dates: bool = False) -> list[tuple[str, str, int, float]]:
     """Load the six extracts as the bronze layer, all six or none.
 
     They are stored unchanged, or with the dates of sales and customers
     rewritten as ISO text if ``iso_dates`` is set."""
-    src = ex.Extracts(spark, source_dir, fmt)
+    src = ex.Extracts(spark, source, fmt)
     rewrite = {ex.SALES: normalized_sales_extract, ex.CUSTOMERS: normalized_customer_extract} if iso_dates else {}
     frames = {}
     for table in ex.TABLES:
@@ -180,18 +197,19 @@ def load_bronze_layer(spark: SparkSession, source_dir: str, warehouse_root: str,
     return write_layer(BRONZE, warehouse_root, run_id, frames)
 
 
-def bronze_warehouse(spark: SparkSession, warehouse_root: str, as_of: _dt.date,
-                     loaded_at: _dt.datetime) -> SalesWarehouse:
+def bronze_warehouse(spark: SparkSession, warehouse_root: str, as_of: _dt.date, loaded_at: _dt.datetime,
+                     maintenance_flags: Mapping[str, str] = codes.MAINTENANCE_FLAG) -> SalesWarehouse:
     """The model over the committed bronze layer."""
     raw = {t: read_layer(spark, warehouse_root, BRONZE, t) for t in ex.TABLES}
-    return SalesWarehouse(spark, as_of=as_of, loaded_at=loaded_at, raw=raw)
+    return SalesWarehouse(spark, as_of=as_of, loaded_at=loaded_at, raw=raw, maintenance_flags=maintenance_flags)
 
 
 def load_silver_layer(spark: SparkSession, warehouse_root: str, run_id: str,
                       as_of: _dt.date = settings.DEFAULT_AS_OF,
-                      loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT) -> list[tuple[str, str, int, float]]:
+                      loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT,
+                      maintenance_flags: Mapping[str, str] = codes.MAINTENANCE_FLAG) -> list[tuple[str, str, int, float]]:
     """Rebuild the six silver tables from bronze with one load time, all or none, and point the silver views to them."""
-    wh = bronze_warehouse(spark, warehouse_root, as_of, loaded_at)
+    wh = bronze_warehouse(spark, warehouse_root, as_of, loaded_at, maintenance_flags)
     report = write_layer(SILVER, warehouse_root, run_id, wh.silver_tables())
     publish_silver_names(spark, warehouse_root)
     return report
@@ -296,6 +314,18 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(spark, publish_gold_layer(spark, root, run_id), "object_name")
 
 
+def layer_setup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set up an empty warehouse, load bronze, set up again, and list the tables with their columns and rows."""
+    root = session.scratch_path(spark, "warehouse")
+    create_layers(spark, root)
+    load_bronze_layer(spark, source_dir, root, tables.new_run_id())
+    create_layers(spark, root)
+    counts = stored_table_counts(spark, root, (BRONZE, SILVER))
+    columns = [(layer, table, read_layer(spark, root, layer, table).columns) for layer in (BRONZE, SILVER) for table in ex.TABLES]
+    listed = spark.createDataFrame(columns, "layer string, table_name string, columns array<string>")
+    return listed.join(counts, ["layer", "table_name"]).select("layer", "table_name", "columns", "rows")
+
+
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and seconds per loaded bronze and silver table, plus layer totals."""
     root, run_id = session.scratch_path(spark, "warehouse"), tables.new_run_id()
@@ -311,19 +341,20 @@ def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_layer(spark, root, "report", "load_report")
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str, run_id: str,
+def refresh_warehouse(spark: SparkSession, source: ex.Source, warehouse_root: str, run_id: str,
                       as_of: _dt.date = settings.DEFAULT_AS_OF,
-                      loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT,
-                      fmt: str = "parquet") -> DataFrame:
-    """Run the whole warehouse: load bronze with normalised dates, then silver, store
-    the quality report and publish gold.  Layers already committed under
+                      loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT, fmt: str = "parquet",
+                      maintenance_flags: Mapping[str, str] = codes.MAINTENANCE_FLAG) -> DataFrame:
+    """Run the whole warehouse: set up missing layers, load bronze with normalised dates, then
+    silver, store the quality report and publish gold.  Layers already committed under
     ``run_id`` are skipped, so a stopped refresh resumes where it stopped.
     Returns one row per stored table with its layer and row count."""
     written = []
+    create_layer_roots(spark, warehouse_root)
     if not layer_committed(spark, warehouse_root, BRONZE, run_id):
-        written += load_bronze_layer(spark, source_dir, warehouse_root, run_id, fmt, iso_dates=True)
+        written += load_bronze_layer(spark, source, warehouse_root, run_id, fmt, iso_dates=True)
     if not layer_committed(spark, warehouse_root, SILVER, run_id):
-        written += load_silver_layer(spark, warehouse_root, run_id, as_of, loaded_at)
+        written += load_silver_layer(spark, warehouse_root, run_id, as_of, loaded_at, maintenance_flags)
     if not layer_committed(spark, warehouse_root, QUALITY, run_id):
         write_quality_report(spark, warehouse_root, run_id, as_of)
     if not layer_committed(spark, warehouse_root, GOLD, run_id):

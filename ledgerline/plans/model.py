@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import settings
+from ledgerline.functions import codes
 from ledgerline.plans import gold, silver
 from ledgerline.sources import extracts as ex
 
@@ -23,12 +25,14 @@ class SalesWarehouse:
     def __init__(self, spark: SparkSession, source_dir: str | None = None, *,
                  as_of: _dt.date = settings.DEFAULT_AS_OF,
                  loaded_at: _dt.datetime = settings.DEFAULT_LOADED_AT,
-                 fmt: str = "parquet", raw: dict[str, DataFrame] | None = None):
+                 fmt: str = "parquet", raw: dict[str, DataFrame] | None = None,
+                 maintenance_flags: Mapping[str, str] = codes.MAINTENANCE_FLAG):
         self.spark = spark
         self.as_of = as_of
         self.loaded_at = loaded_at
         self.extracts = ex.Extracts(spark, source_dir, fmt) if source_dir else None
         self._raw = dict(raw or {})
+        self.maintenance_flags = maintenance_flags
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
@@ -60,7 +64,7 @@ class SalesWarehouse:
 
     @cached_property
     def silver_categories(self) -> DataFrame:
-        return silver.cleanse_categories(self.raw(ex.CATEGORIES), self.loaded_at)
+        return silver.cleanse_categories(self.raw(ex.CATEGORIES), self.loaded_at, self.maintenance_flags)
 
     def silver_tables(self) -> dict[str, DataFrame]:
         """The six silver tables, named after their source extracts."""

@@ -65,6 +65,15 @@ def product_totals(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     return per_product.join(dim, "product_key")
 
 
+def maintenance_report(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Products, lines and sales by category, subcategory and maintenance need, unsold products included."""
+    sold = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("lines"), _sum_long("sales_amount").alias("sales_amount"))
+    return (dim_products.join(sold, "product_key", "left").groupBy("category", "subcategory", "maintenance")
+            .agg(F.count(F.lit(1)).alias("products"), F.coalesce(_sum_long("lines"), F.lit(0)).alias("lines"),
+                 F.coalesce(_sum_long("sales_amount"), F.lit(0)).alias("sales_amount")))
+
+
 def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Product totals with the dense rank of sales within the category."""
     totals = product_totals(fact, dim_products)

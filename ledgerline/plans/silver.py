@@ -8,6 +8,7 @@ the other four are single narrow projections of their scan.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -110,9 +111,9 @@ def cleanse_locations(raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     return cleanse.stamp_load_time(out, loaded_at)
 
 
-def cleanse_categories(raw: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+def cleanse_categories(raw: DataFrame, loaded_at: _dt.datetime, flags: Mapping[str, str] = codes.MAINTENANCE_FLAG) -> DataFrame:
     """Category lookup with trimmed names and the maintenance flag decoded exactly."""
     out = raw.select(
         "id", text.trim_spaces("cat").alias("cat"), text.trim_spaces("subcat").alias("subcat"),
-        codes.lookup(F.col("maintenance"), codes.MAINTENANCE_FLAG, codes.UNKNOWN).alias("maintenance"))
+        codes.lookup(F.col("maintenance"), flags, codes.UNKNOWN).alias("maintenance"))
     return cleanse.stamp_load_time(out, loaded_at)

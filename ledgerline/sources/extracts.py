@@ -8,6 +8,8 @@ column by column (position, name and type); CSV extracts are parsed with it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (DataType, DateType, IntegerType, LongType, StringType,
                                StructField, StructType)
@@ -95,16 +97,20 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
     return check_schema(df, table, schema)
 
 
+#: Where the extracts are: the folder of a delivery, or the path of each extract on its own.
+Source = str | Mapping[str, str]
+
+
 class Extracts:
-    """The six extracts of one delivery folder."""
+    """The six extracts of one delivery."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source: Source, fmt: str = "parquet"):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source = source
         self.fmt = fmt
 
     def path(self, table: str) -> str:
-        return extract_path(self.source_dir, table, self.fmt)
+        return extract_path(self.source, table, self.fmt) if isinstance(self.source, str) else self.source[table]
 
     def read(self, table: str) -> DataFrame:
         df = read_extract(self.spark, self.path(table), table, self.fmt)

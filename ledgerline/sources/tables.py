@@ -37,6 +37,17 @@ def _commit_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table in a folder; any failure but a missing folder is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def create_table_root(spark: SparkSession, root: str) -> None:
     """Create an empty commit log under ``root`` if it has none; harmless if it exists."""
     spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("append").json(_commit_path(root))
