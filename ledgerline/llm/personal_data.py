@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ledgerline.llm.text_columns import free_name, refuse_clash
 from ledgerline.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -113,8 +114,9 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by arrays ``email``, ``ip``, ``card``, ``phone`` and ``secret`` of ``start`` and ``end`` (exclusive).
 
     Places count characters from 0.  A NULL text counts as empty, repeated rows are judged alike and an
-    empty table gives no rows.
+    empty table gives no rows.  Columns named like a new one must be renamed first.
     """
+    refuse_clash(documents, (*KINDS, "secret", "candidates", "text_key"))
     ensure_checkpoint_dir(documents.sparkSession)
     found = find_patterns(documents, text).checkpoint()
     places = (found.select("text_key", F.explode("candidates").alias("c")).distinct()
@@ -137,25 +139,26 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return (find_personal_data(documents)
             .select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
                     F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(F.concat(base, _listed("secret")), ",").alias("spans"),
-                    F.size("secret").cast("long").alias("n_secret")))
+                    F.size("secret").cast("long").alias("n_secret"), sum(F.size(kind) for kind in (*KINDS, "secret")).cast("long").alias("n_all")))
 
 
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data by its kind in angle brackets; columns and all other text stay as they are."""
     ensure_checkpoint_dir(documents.sparkSession)
     key = _text_key(F.coalesce(F.col(text), F.lit("")))
-    found = documents.select(key.alias("_key"), _located(_pieces(F.coalesce(F.col(text), F.lit("")), IDENTIFIER), _is_candidate).alias("candidates")).checkpoint()
-    secrets = (found.select("_key", F.explode("candidates.match").alias("match")).distinct().join(known_identifiers(found), "match")
-               .groupBy("_key").agg(F.collect_set("match").alias("_secrets")))
-    result = documents.withColumn("_key", key).join(secrets, "_key", "left")
+    place, hidden_words = free_name("_key", documents), free_name("_secrets", documents)
+    found = documents.select(key.alias(place), _located(_pieces(F.coalesce(F.col(text), F.lit("")), IDENTIFIER), _is_candidate).alias("candidates")).checkpoint()
+    secrets = (found.select(place, F.explode("candidates.match").alias("match")).distinct().join(known_identifiers(found), "match")
+               .groupBy(place).agg(F.collect_set("match").alias(hidden_words)))
+    result = documents.withColumn(place, key).join(secrets, place, "left")
 
     def replaced(pattern: str, kind: str, wanted) -> Column:
         def part(piece: Column) -> Column:
             return F.concat(piece["gap"], F.when(piece["match"].isNull(), "").when(wanted(piece["match"]), f"<{kind.upper()}>").otherwise(piece["match"]))
         return F.array_join(F.transform(_pieces(F.col(text), pattern), part), "")
 
-    hidden = replaced(IDENTIFIER, "secret", lambda m: F.array_contains("_secrets", m))
-    result = result.withColumn(text, F.when(F.col("_secrets").isNotNull(), hidden).otherwise(F.col(text)))
+    hidden = replaced(IDENTIFIER, "secret", lambda m: F.array_contains(hidden_words, m))
+    result = result.withColumn(text, F.when(F.col(hidden_words).isNotNull(), hidden).otherwise(F.col(text)))
     for kind in KINDS:
         result = result.withColumn(text, replaced(PATTERNS[kind], kind, lambda m, kind=kind: _valid(kind, m)))
     return result.select(documents.columns)

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from ledgerline.llm.text_columns import lists, with_text_columns
+from ledgerline.llm.text_columns import lists, refuse_clash, with_text_columns
 from ledgerline.llm.words import FOLD, SPACE, Words, mix, split_words, text_slices, windows
 from ledgerline.session import ensure_checkpoint_dir
 
@@ -109,10 +109,16 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
             lists(normal.view(np.int64), line_counts), lists(lines.n_words.astype(np.int32), line_counts)]
 
 
+def _comparable(field: StructField) -> Column:
+    """A column as it can be hashed: maps have no order, so they are written out."""
+    return F.to_json(F.struct(field.name)) if "map<" in field.dataType.simpleString() else F.col(field.name)
+
+
 def _measured(documents: DataFrame, text: str, host: str, keep_text: bool = False) -> DataFrame:
+    refuse_clash(documents, ("_host", "_document"))
     ensure_checkpoint_dir(documents.sparkSession)
     return (with_text_columns(documents, text, MEASURES + LINES, lambda: measure, keep_text)
-            .withColumns({"_host": F.xxhash64(F.col(host)), "_document": F.xxhash64(*(c for c in documents.columns if c != text))}))
+            .withColumns({"_host": F.xxhash64(F.col(host)), "_document": F.xxhash64(*(_comparable(f) for f in documents.schema if f.name != text))}))
 
 
 def _boilerplate(measured: DataFrame, most_texts: int) -> DataFrame:
@@ -137,8 +143,9 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", most_t
     ``n_boilerplate_words`` (words in lines that more than ``most_texts`` documents of the
     host hold, ignoring case and spacing).  NULL and empty texts fail; documents without a
     host share one.  Copies of a text all count and get the same verdict; rows that are equal in all columns are
-    one document.
+    one document.  Columns named like a new one must be renamed first.
     """
+    refuse_clash(documents, ("n_boilerplate_words", "base_failed", "kept"))
     measured = _measured(documents, text, host).checkpoint()
     lost = _boilerplate(measured, most_texts).groupBy("_host", "text_hash").agg(F.sum("words").alias("n_boilerplate_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

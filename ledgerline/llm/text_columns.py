@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,26 @@ from ledgerline.llm.words import text_slices
 Compute = Callable[[np.ndarray, np.ndarray], list[pa.Array]]
 
 
+def refuse_clash(documents: DataFrame, names: Iterable[str]) -> None:
+    """Raise an error if the documents have a column that a result needs for itself."""
+    if clash := set(names) & set(documents.columns):
+        raise ValueError(f"rename these columns first: {sorted(clash)}")
+
+
+def free_name(name: str, documents: DataFrame) -> str:
+    """A column name for passing use that the documents don't have."""
+    while name in documents.columns:
+        name = f"_{name}"
+    return name
+
+
 def with_text_columns(documents: DataFrame, text: str, fields: list[StructField], prepare: Callable[[], Compute],
                       keep_text: bool = False) -> DataFrame:
     """Add ``fields`` to every row; ``prepare`` is called once in each task and returns the function to apply.
 
     NULL texts count as empty.  Without ``keep_text`` the text column is left out of the result.
     """
-    if clash := {f.name for f in fields} & set(documents.columns):
-        raise ValueError(f"rename these columns first: {sorted(clash)}")
+    refuse_clash(documents, (f.name for f in fields))
     kept = [c for c in documents.columns if keep_text or c != text]
     # A text that stays in the result is sent once and read from its own column.
     marked = documents if keep_text else documents.select(*kept, F.col(text).cast("binary").alias("_bytes"))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
@@ -58,3 +59,10 @@ def test_contexts_lead_to_unseen_identifiers(spark):
     assert personal_data.redact(documents).columns == documents.columns
     plan = personal_data.redact(documents.withColumn("n", F.lit(1)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_columns_with_the_same_names(spark):
+    documents = spark.createDataFrame([("write to ann@example.org", "mine", 7)], "text string, _key string, _secrets int")
+    assert [tuple(r) for r in personal_data.redact(documents).collect()] == [("write to <EMAIL>", "mine", 7)]
+    with pytest.raises(ValueError, match="email"):
+        personal_data.find_personal_data(documents.withColumn("email", documents["text"]))

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from tests.oracle import data_dir
 
 from ledgerline.llm import quality_rules
@@ -63,3 +65,11 @@ def test_lines_of_verbatim_copies_count_for_each_document(spark):
     rows = [(i, page, "a") for i in range(21)] + [(100 + i, page, "b") for i in range(20)] + [(100, page, "b")] * 5
     got = quality_rules.judge(spark.createDataFrame(rows, "id long, text string, source string")).collect()
     assert {(r["source"], r["n_boilerplate_words"], r["kept"]) for r in got} == {("a", 60, False), ("b", 0, True)}
+
+
+def test_columns_with_the_same_names_and_maps(spark):
+    documents = spark.createDataFrame([("a b c", "x", {"k": 1})], "text string, source string, extra map<string,int>")
+    assert [r["extra"] for r in quality_rules.judge(documents).collect()] == [{"k": 1}]
+    for name in ("kept", "n_boilerplate_words"):
+        with pytest.raises(ValueError, match=name):
+            quality_rules.judge(documents.withColumn(name, documents["source"]))
