@@ -8,8 +8,8 @@
    document's id (the Gumbel trick) turns a draw without replacement, in proportion to the exponentials of the
    weights, into taking the highest scores.
 
-Both passes over the texts are maps; only the bucket counts (``buckets`` numbers a task) and a few numbers a
-document are shuffled.
+The texts are read once, by a map that stores the buckets of each document's features.  Only the bucket counts
+(``buckets`` numbers a task) and a few numbers a document are shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StructField
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -89,20 +89,30 @@ class Features:
         return np.concatenate(found), words
 
 
-def bucket_counts(texts: DataFrame, text: str, buckets: int, longest: int) -> np.ndarray:
-    """How many features of all texts fall in each bucket; NULL texts have none."""
+def with_features(texts: DataFrame, text: str, buckets: int, longest: int) -> DataFrame:
+    """Replace the text by ``n_words`` and ``features``, the bucket of each feature as 32-bit numbers; NULL has none."""
+    def prepare():
+        features = Features(buckets, longest)
+
+        def compute(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+            found = [features.of(data[start:end].tobytes()) for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+            return [pa.array([words for _, words in found], pa.int64()), pa.array([numbers.astype("<u4").tobytes() for numbers, _ in found], pa.binary())]
+        return compute
+    return with_text_columns(texts, text, [StructField("n_words", LongType()), StructField("features", BinaryType())], prepare)
+
+
+def bucket_counts(featured: DataFrame, buckets: int) -> np.ndarray:
+    """How many features of all texts fall in each bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, total = Features(buckets, longest), np.zeros(buckets, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                    total += np.bincount(features.of(data[start:end].tobytes())[0], minlength=buckets)
+            for _, _, data, _ in text_slices(batch.column(0)):
+                total += np.bincount(data.view("<u4"), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
-    counted = (texts.select(F.col(text).cast("binary")).mapInArrow(count, "bucket long, n long")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())  # at most one row a bucket
-    total = np.zeros(buckets, np.int64)
+    counted = featured.select("features").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(buckets, np.int64)  # at most one row a bucket came back
     total[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     return total
 
@@ -114,21 +124,16 @@ def gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.floor(SCALE * np.log((target + 1) * (source.sum() + size) / ((source + 1) * (target.sum() + size)))).astype(np.int64)
 
 
-def with_weights(documents: DataFrame, gain: np.ndarray, text: str = "text", longest: int = 1) -> DataFrame:
-    """Replace the text by ``n_words``, ``n_features`` and ``weight``, the floored mean gain of its features (none: 0)."""
-    shared = documents.sparkSession.sparkContext.broadcast(gain)
-
-    def prepare():
-        features = Features(len(shared.value), longest)
+def with_weights(featured: DataFrame, gain: np.ndarray) -> DataFrame:
+    """Replace the features by ``n_features`` and ``weight``, the floored mean of their gains (none: 0)."""
+    shared = featured.sparkSession.sparkContext.broadcast(gain)
 
-        def compute(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-            rows = []
-            for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                found, words = features.of(data[start:end].tobytes())
-                rows.append((words, len(found), int(shared.value[found].sum()) // max(len(found), 1)))
-            return [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-        return compute
-    return with_text_columns(documents, text, [StructField(name, LongType()) for name in ("n_words", "n_features", "weight")], prepare)
+    def weigh(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        sums = np.append(0, np.cumsum(shared.value[data.view("<u4")]))
+        ends = offsets // 4
+        counts = np.diff(ends)
+        return [pa.array(counts), pa.array(np.diff(sums[ends]) // np.maximum(counts, 1))]
+    return with_text_columns(featured, "features", [StructField(name, LongType()) for name in ("n_features", "weight")], lambda: weigh)
 
 
 def noise(key: Column, seed: int = SEED) -> Column:
@@ -145,21 +150,21 @@ def resample(documents: DataFrame, target: DataFrame, key: str = "doc_id", text:
     Returns the key of every document with ``n_words``, ``n_features``, ``weight``, ``score`` and ``rank``: 1 for the
     highest score, then 2 and so on, ties to smaller keys, NULL for documents not drawn.  NULL texts have no words.
     Rows with a NULL key have no noise, so they get no score and are never drawn.  Rows with equal keys are drawn one by
-    one.  The documents are read twice.
+    one.
     """
-    spark = documents.sparkSession
-    documents = documents.select(key, text)
-    gain = gains(bucket_counts(documents, text, buckets, longest), bucket_counts(target, text, buckets, longest))
-    # Ordering the rows reads them several times, so they are stored without their texts first.
-    folder = scratch_path(spark, "importance")
-    weighted = with_weights(documents, gain, text, longest)
-    weighted.withColumn("score", F.col("weight") + noise(F.col(key), seed)).write.parquet(folder)
-    scored = spark.read.parquet(folder)
+    spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "importance")
+    with_features(documents.select(F.col(key).alias("key"), text), text, buckets, longest).write.parquet(f"{folder}/features")
+    featured = spark.read.parquet(f"{folder}/features")
+    wanted = with_features(target.select(text), text, buckets, longest)
+    # Ordering reads the rows several times, so their scores are stored first.
+    weighted = with_weights(featured, gains(bucket_counts(featured, buckets), bucket_counts(wanted, buckets)))
+    weighted.withColumn("score", F.col("weight") + noise(F.col("key"), seed)).write.parquet(f"{folder}/scores")
+    scored = spark.read.parquet(f"{folder}/scores")
     eligible = (F.col("n_words") >= least_words) & F.col("score").isNotNull()
     drawn = scored.filter(eligible).count() * percent // 100
-    place = "_place"
-    numbered = with_ordinal(scored, place, [eligible.desc(), F.col("score").desc(), F.col(key).asc()])
-    return numbered.withColumn("rank", F.when(eligible & (F.col(place) <= drawn), F.col(place))).drop(place)
+    numbered = with_ordinal(scored, "place", [eligible.desc(), F.col("score").desc(), F.col("key").asc()])
+    return (numbered.withColumn("rank", F.when(eligible & (F.col("place") <= drawn), F.col("place")))
+            .select(F.col("key").alias(key), "n_words", "n_features", "weight", "score", "rank"))
 
 
 def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
