@@ -26,6 +26,8 @@ from ledgerline.session import scratch_path
 _FOOTER = "<QQqQQ8s"
 _MARK = b"TOKENS01"
 READ_DOCUMENTS = 1_000
+#: Texts are encoded in slices of so many bytes.
+ENCODED_BYTES = 1_000_000
 
 MANIFEST = "shard long, file string, n_documents long, n_tokens long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
@@ -77,7 +79,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                 uri = new_file(folder, f"tokens-{TaskContext.get().partitionId():06d}", ".bin")
                 output = open_output(uri)
             doc_ids += batch.column(0).to_pylist()
-            for encoded in encode.encode(batch.column(1)) if batch.num_rows else ():
+            for encoded in encode.encode(batch.column(1), ENCODED_BYTES) if batch.num_rows else ():
                 output.write((encoded if width == 4 else np.frombuffer(encoded, "<u4").astype("<u2").tobytes()) + end)
                 lengths.append(len(encoded) // 4 + 1)
         if output is None:

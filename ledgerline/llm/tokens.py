@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ledgerline.llm.words import Words, text_slices
+from ledgerline.llm.words import SLICE_BYTES, Words, text_slices
 
-#: Memory for the words that a worker remembers; beyond that it forgets them all and starts again.
+#: Memory for the words that a worker remembers; beyond that it forgets those that it met only once.
 REMEMBERED_BYTES = 48_000_000
 
 _GAP = np.isin(np.arange(256), [0x20, 0x0A])
@@ -54,12 +54,26 @@ class WordEncoder:
         self.with_gaps = first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space")
         self.by_word = self.with_gaps or (first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert")
                                           and " " not in first["pattern"].get("Regex", " "))
-        self._forget()
-
-    def _forget(self) -> None:
+        # For each remembered word its hash, the place and number of its ids, and whether it was met again.
         self.hashes, self.places, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
+    def _forget(self) -> None:
+        """Forget words not met again since the last time, or all if that frees less than half of the memory."""
+        kept = self.again
+        if 25 * kept.sum() + 4 * self.lengths[kept].sum() > REMEMBERED_BYTES / 2:
+            kept = np.zeros(len(kept), bool)
+        ids = self._ids_of(np.flatnonzero(kept))
+        self.hashes, self.lengths = self.hashes[kept], self.lengths[kept]
+        self.places, self.again = np.cumsum(self.lengths) - self.lengths, np.zeros(len(self.hashes), bool)
+        self.ids, self.used = np.concatenate((ids, np.zeros(1 << 16, np.uint32))), len(ids)
+
+    def _ids_of(self, entries: np.ndarray) -> np.ndarray:
+        """The ids of remembered words, end to end."""
+        lengths = self.lengths[entries]
+        return self.ids[np.arange(lengths.sum()) + np.repeat(self.places[entries] - (np.cumsum(lengths) - lengths), lengths)]
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -90,28 +104,32 @@ class WordEncoder:
         self.places = np.insert(self.places, at, self.used + np.cumsum(lengths) - lengths)
         self.lengths = np.insert(self.lengths, at, lengths)
         self.hashes = np.insert(self.hashes, at, hashes)
+        self.again = np.insert(self.again, at, False)
         self.used += total
 
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start and end."""
         words = self._split(data, offsets)
         hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        # A hash, a place and a length for each word, and the ids.
-        if 24 * (len(self.hashes) + len(hashes)) + 4 * self.used > REMEMBERED_BYTES:
+        if 25 * (len(self.hashes) + len(hashes)) + 4 * self.used > REMEMBERED_BYTES:
             self._forget()
-        known = np.isin(hashes, self.hashes, assume_unique=True)
+        # The remembered hashes are sorted, so finding a few words doesn't cost a pass over all of them.
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        self.again[at[known]] = True
         if not known.all():
             self._learn(words, hashes[~known], first[~known])
         entry = np.searchsorted(self.hashes, hashes)[word]
-        lengths = self.lengths[entry]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.arange(total) + np.repeat(self.places[entry] - (ends - lengths), lengths)]
-        return ids, np.append(0, ends)[np.append(0, np.cumsum(words.counts))]
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text of a string or binary column, in order; NULL counts as empty."""
-        for _, _, data, offsets in text_slices(texts):
+        return self._ids_of(entry), np.append(0, np.cumsum(self.lengths[entry]))[np.append(0, np.cumsum(words.counts))]
+
+    def encode(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[bytes]:
+        """The ids of each text of a string or binary column, in order; NULL counts as empty.
+
+        Larger slices take less time and more memory.
+        """
+        for _, _, data, offsets in text_slices(texts, slice_bytes):
             whole = np.zeros(len(offsets) - 1, bool)
             if not self.by_word:
                 whole[:] = True

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.oracle import data_dir
 
-from ledgerline.llm import packing, token_files
+from ledgerline.llm import packing, token_files, tokens
 from ledgerline.llm.elias_fano import EliasFano
 from ledgerline.llm.tokens import encoder
 
@@ -137,3 +137,13 @@ def test_token_files_odd_rows(spark, scratch):
     check_files([(r["doc_id"], r["start"], r["n_tokens"], zlib.crc32(r["ids"])) for r in token_files.read_token_files(files).collect()], rows, ids)
     empty = token_files.write_token_files(documents.limit(0), f"{scratch}/b", "byte_bpe_50k.json", 2)
     assert token_files.read_token_files(empty).count() == 0
+
+
+@pytest.mark.parametrize("file", FILES)
+@pytest.mark.parametrize("memory", [0, 2_000, 20_000])
+def test_forgetting_words_changes_no_ids(monkeypatch, file, memory):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", memory)
+    encode, ids = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], file)).encode, plain(file)
+    for n in range(200):
+        text = f"the same words come again {n % 7} and new{n} ones{n * 31} too"
+        assert [np.frombuffer(x, "<u4").tolist() for x in encode(pa.array([text]))] == [ids(text)]
