@@ -4,11 +4,11 @@ table copies with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from ledgerline.plans import checks, customers, key_repairs, layers, orders, planning, profiles, reports, steps
+from ledgerline.plans import checks, customers, erasure, key_repairs, layers, orders, planning, profiles, reports, steps
 from ledgerline.streaming import customers as stream_customers
 from ledgerline.streaming import sales as stream_sales
 
-MODULES = (layers, steps, checks, reports, orders, planning, key_repairs, customers, profiles)
+MODULES = (layers, steps, checks, reports, orders, planning, key_repairs, customers, profiles, erasure)
 CASES = [(mod, name[:-4].lower()) for mod in MODULES for name in dir(mod)
          if name.endswith("_SQL") and not name.startswith("_")]
 
