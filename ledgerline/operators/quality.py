@@ -97,3 +97,24 @@ def orphan_counts(fact: DataFrame, keys: Mapping[str, str], label_col: str = "mi
     counted = fact.agg(*aggs)
     stack = ", ".join(f"'{label}', `{label}`" for label in keys)
     return counted.selectExpr(f"stack({len(keys)}, {stack}) AS ({label_col}, {count_col})")
+
+
+#: What a check counts: values that repeat or are NULL, distinct values (NULL is one), or rows.
+REPEATED, DISTINCT, ROWS = "repeated", "distinct", "rows"
+
+
+def count_violations(df: DataFrame, checks: Mapping[str, tuple[str, str | None, Column | None]]) -> DataFrame:
+    """Run several checks in one pass: ``check_name`` and ``violations`` of each that found something.
+
+    A check names what it counts, the column to count values of, and a condition for the rows that matter (None: all).
+    Rows are counted per check and value before the shuffle, so a frequent value doesn't fill a task.
+    """
+    entries = [F.when(F.lit(True) if applies is None else applies,
+                      F.struct(F.lit(name).alias("check_name"), F.lit(kind).alias("kind"),
+                               (F.lit(None) if col is None else F.col(col)).cast("string").alias("value")))
+               for name, (kind, col, applies) in checks.items()]
+    counted = (df.select(F.explode(F.array_compact(F.array(*entries))).alias("_entry")).select("_entry.*")
+               .groupBy("check_name", "kind", "value").agg(F.count(F.lit(1)).alias("n")))
+    violations = (F.when(F.col("kind") == ROWS, F.col("n")).when(F.col("kind") == DISTINCT, 1)
+                  .otherwise(((F.col("n") > 1) | F.col("value").isNull()).cast("long")))
+    return counted.groupBy("check_name").agg(F.sum(violations).alias("violations"))

@@ -120,44 +120,30 @@ def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_rows(SalesWarehouse(spark, source_dir).raw(ex.SALES))
 
 
-def _count_row(name: str, table: str, value) -> DataFrame:
-    return value.select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
-                        F.col("violations").cast("bigint").alias("violations"))
-
-
 def silver_quality_report(wh: SalesWarehouse) -> DataFrame:
-    """The eleven silver checks, each summarised as one counted row."""
-    cust, prod = wh.silver_customers, wh.silver_products
-    demo, loc = wh.silver_demographics, wh.silver_locations
-
-    def repeated_keys(df, key):
-        return quality.check_primary_key(df, [key]).agg(F.count(F.lit(1)).alias("violations"))
-
-    def rows(df):
-        return df.agg(F.count(F.lit(1)).alias("violations"))
-
-    def distinct(df, col):
-        return df.agg(quality.distinct_count(df, col).alias("violations"))
-
-    parts = [
-        _count_row("cust_id_unique", ex.CUSTOMERS, repeated_keys(cust, "cst_id")),
-        _count_row("cust_key_spaces", ex.CUSTOMERS, rows(quality.check_whitespace(cust, "cst_key"))),
-        _count_row("marital_values", ex.CUSTOMERS, distinct(cust, "cst_marital_status")),
-        _count_row("prd_id_unique", ex.PRODUCTS, repeated_keys(prod, "prd_id")),
-        _count_row("prd_name_spaces", ex.PRODUCTS, rows(quality.check_whitespace(prod, "prd_nm"))),
-        _count_row("prd_cost_negative", ex.PRODUCTS, rows(quality.check_non_negative(prod, "prd_cost"))),
-        _count_row("prd_line_values", ex.PRODUCTS, distinct(prod, "prd_line")),
-        _count_row("prd_date_order", ex.PRODUCTS,
-                   rows(quality.check_date_order(prod, "prd_start_dt", "prd_end_dt"))),
-        _count_row("bdate_range", ex.DEMOGRAPHICS,
-                   rows(quality.check_date_range(demo, "bdate", OLDEST_BIRTHDATE, wh.as_of))),
-        _count_row("gender_values", ex.DEMOGRAPHICS, distinct(demo, "gen")),
-        _count_row("country_values", ex.LOCATIONS, distinct(loc, "cntry")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The eleven silver checks, each summarised as one counted row; every table is read once."""
+    def outside(day: str) -> F.Column:
+        return (F.col(day) < F.lit(OLDEST_BIRTHDATE)) | (F.col(day) > F.lit(wh.as_of))
+
+    repeated, distinct, rows = quality.REPEATED, quality.DISTINCT, quality.ROWS
+    checks = {
+        ex.CUSTOMERS: (wh.silver_customers, {
+            "cust_id_unique": (repeated, "cst_id", None), "cust_key_spaces": (rows, None, text.has_outer_spaces("cst_key")),
+            "marital_values": (distinct, "cst_marital_status", None)}),
+        ex.PRODUCTS: (wh.silver_products, {
+            "prd_id_unique": (repeated, "prd_id", None), "prd_name_spaces": (rows, None, text.has_outer_spaces("prd_nm")),
+            "prd_cost_negative": (rows, None, (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()),
+            "prd_line_values": (distinct, "prd_line", None), "prd_date_order": (rows, None, F.col("prd_end_dt") < F.col("prd_start_dt"))}),
+        ex.DEMOGRAPHICS: (wh.silver_demographics, {
+            "bdate_range": (distinct, "bdate", outside("bdate")), "gender_values": (distinct, "gen", None)}),
+        ex.LOCATIONS: (wh.silver_locations, {"country_values": (distinct, "cntry", None)})}
+    found = None
+    for df, named in checks.values():
+        part = quality.count_violations(df, named)
+        found = part if found is None else found.unionByName(part)
+    # A check that found nothing is listed too.
+    listed = wh.spark.createDataFrame([(name, table) for table, (_, named) in checks.items() for name in named], "check_name string, table_name string")
+    return listed.join(found, "check_name", "left").fillna(0, ["violations"])
 
 
 def quality_report(spark: SparkSession, source_dir: str,
