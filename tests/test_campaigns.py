@@ -58,6 +58,18 @@ def test_recommendations_by_hand(spark):
     assert got[30, 1] == "lamp" and (30, 2) not in got and not {(40, 1), (None, 1)} & got.keys()
 
 
+def test_best_candidates_of_lists_that_fill_several_batches(spark):
+    # Product 3 gains a half twice, product 1 nine tenths once; product 2 is known already.
+    rows = [(c, *row) for c in range(50) for row in (([3, 2], [1, 2], 2), ([3, 4], [1, 0], 2), ([1], [9], 10), ([2], [0], -1))]
+    candidates = spark.createDataFrame(rows, "sls_cust_id long, products array<int>, cases array<int>, total long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted(tuple(r) for r in campaigns.best_candidates(candidates, 2).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(c, *best) for c in range(50) for best in ((1, 3), (2, 1))]
+
+
 def test_empty_sales(spark):
     sales = spark.createDataFrame([], SALES)
     assert campaigns.reorder_chances(sales).count() == 0 and campaigns.product_recommendations(sales).count() == 0
