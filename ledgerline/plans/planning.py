@@ -6,7 +6,7 @@ import datetime as _dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.functions.dates import month_start
 from ledgerline.operators import ordering
@@ -41,17 +41,20 @@ def sales_with_version(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     The version is the latest one that started by then; of several, the one with the largest id, cost and category.
     Lines are added up per product and day before they meet the versions, so a best seller is a few thousand rows.
+    Each version lasts until the next one starts, so a day meets one version at most.
     ``known_lines``, ``sales_amount`` and ``quantity`` cover lines with both an amount and a quantity.
     """
     known = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
     daily = (sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt")
              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(known).alias("known_lines"),
                   F.sum(F.when(known, F.col("sls_sales"))).alias("sales_amount"), F.sum(F.when(known, F.col("sls_quantity"))).alias("quantity")))
-    versions = products.select("prd_key", F.struct("prd_start_dt", "prd_id", "prd_cost", "cat_id").alias("version"))
-    fits = (F.col("sls_prd_key") == F.col("prd_key")) & (F.col("version.prd_start_dt") <= F.col("sls_order_dt"))
-    totals = [c for c in daily.columns if c not in ("sls_prd_key", "sls_order_dt")]
-    return (daily.join(versions, fits, "left").groupBy("sls_prd_key", "sls_order_dt")
-            .agg(*[F.any_value(c).alias(c) for c in totals], F.max("version").alias("version")))
+    started = Window.partitionBy("prd_key").orderBy("_from")
+    versions = (products.where(F.col("prd_start_dt").isNotNull()).groupBy("prd_key", F.col("prd_start_dt").alias("_from"))
+                .agg(F.max(F.struct("prd_start_dt", "prd_id", "prd_cost", "cat_id")).alias("version"))
+                .withColumn("_until", F.lead("_from").over(started)))
+    fits = ((F.col("sls_prd_key") == F.col("prd_key")) & (F.col("_from") <= F.col("sls_order_dt"))
+            & (F.col("_until").isNull() | (F.col("sls_order_dt") < F.col("_until"))))
+    return daily.join(versions, fits, "left").select(*daily.columns, "version")
 
 
 def category_margins(sales: DataFrame, products: DataFrame) -> DataFrame:

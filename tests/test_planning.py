@@ -18,6 +18,20 @@ def test_rows_below_counts_strictly_lower_rows(spark):
     assert {r["id"]: r["n"] for r in ordering.rows_below(df, "v", "n").collect()} == expected
 
 
+def test_each_day_meets_the_version_in_force(spark):
+    days = [dt.date(2013, 1, d) for d in range(1, 31)]
+    sales = spark.createDataFrame([("p", day, 2, 1) for day in days] + [(None, days[0], 2, 1)],
+                                  "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int")
+    versions = [("p", days[9], 1, 5, "a"), ("p", days[9], 2, None, "b"), ("p", days[19], 1, 7, None), ("p", None, 9, 9, "c"), (None, days[0], 9, 9, "c")]
+    products = spark.createDataFrame(versions, "prd_key string, prd_start_dt date, prd_id long, prd_cost int, cat_id string")
+    got = planning.sales_with_version(sales, products)
+    ids = {(r["sls_prd_key"], r["sls_order_dt"]): r["version"] and tuple(r["version"])[1:] for r in got.collect()}
+    assert ids == {("p", day): None if i < 9 else (2, None, "b") if i < 19 else (1, 7, None) for i, day in enumerate(days)} | {(None, days[0]): None}
+    # Joined rows are complete: nothing has to be sorted and grouped after the join.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_forecast_beats_the_same_month_of_the_year_before(spark):
     wh = SalesWarehouse(spark, oracle.data_dir("sf0.1"))
     months = planning.category_months(wh.silver_sales, wh.silver_products, wh.silver_categories).where("category IS NOT NULL").checkpoint()
