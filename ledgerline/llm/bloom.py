@@ -31,14 +31,24 @@ def build_filter(entries: DataFrame, most_bytes: int = MOST_FILTER_BYTES) -> np.
     return table
 
 
+def places(value: Column, table: np.ndarray) -> tuple[Column, Column]:
+    """The block of a hash in the filter and the bits that it would have set there."""
+    return F.pmod(value, F.lit(len(table))), _bits(value)
+
+
+def holds(table: np.ndarray, blocks: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether all bits are set, for each block; ``bits`` has ``BITS_SET`` numbers for each."""
+    chosen = bits.reshape(-1, BITS_SET)
+    words = np.take_along_axis(table[blocks], chosen >> 5, axis=1)
+    return ((words >> (chosen & 31).astype(np.uint32)) & 1).all(axis=1)
+
+
 def may_contain(table: np.ndarray, rows: DataFrame, value: Column) -> Column:
     """Whether the filter may hold a hash of ``rows``; it never denies one that it holds."""
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def test(block: pd.Series, bits: pd.Series) -> pd.Series:
-        chosen = np.array(bits.to_list(), np.int64).reshape(-1, BITS_SET)
-        words = np.take_along_axis(shared.value[block.to_numpy()], chosen >> 5, axis=1)
-        return pd.Series(((words >> (chosen & 31).astype(np.uint32)) & 1).all(axis=1))
+        return pd.Series(holds(shared.value, block.to_numpy(), np.array(bits.to_list(), np.int64)))
 
-    return test(F.pmod(value, F.lit(len(table))), _bits(value))
+    return test(*places(value, table))

@@ -13,13 +13,20 @@ import numpy as np
 
 GROUPS = 256
 FANOUT = 16
+#: So many sets are counted at once, as counting takes several times the memory of their tokens.
+SETS_COUNTED = 256
 
 
 def count_vectors(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The point of each set: how many of its tokens fall into each group."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    cells = owner * GROUPS + (hashes >> np.uint64(56)).astype(np.int64)
-    return np.minimum(np.bincount(cells, minlength=len(counts) * GROUPS), 65535).astype(np.uint16).reshape(-1, GROUPS)
+    points = np.zeros((len(counts), GROUPS), np.uint16)
+    ends = np.concatenate(([0], np.cumsum(counts)))
+    for first in range(0, len(counts), SETS_COUNTED):
+        some = counts[first:first + SETS_COUNTED]
+        tokens = hashes[ends[first]:ends[first + len(some)]]
+        cells = np.repeat(np.arange(len(some)), some) * GROUPS + (tokens >> np.uint64(56)).astype(np.int64)
+        points[first:first + len(some)] = np.minimum(np.bincount(cells, minlength=len(some) * GROUPS), 65535).reshape(-1, GROUPS)
+    return points
 
 
 def least_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:

@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from ledgerline.llm.bloom import build_filter, may_contain
+from ledgerline.llm.bloom import build_filter, holds, places
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.count_tree import GROUPS, count_vectors, least_overlap, link_sets
 from ledgerline.llm.text_columns import lists, with_text_columns
-from ledgerline.llm.words import FOLD, mix, split_words, windows
+from ledgerline.llm.words import FOLD, mix, split_words, text_slices, windows
 from ledgerline.session import ensure_checkpoint_dir
 
 WORDS = 4
@@ -100,6 +100,23 @@ def _sets(size: int) -> Callable[[np.ndarray, np.ndarray], list[pa.Array]]:
     return compute
 
 
+def _sets_of_members(documents: DataFrame, members: np.ndarray, size: int) -> DataFrame:
+    """``set_id`` and ``grams`` of the documents whose ids the filter may hold.
+
+    The filter is tested where the sets are computed, so each task keeps one Python worker, not two.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(members)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = _sets(size)
+        for batch in batches:
+            wanted = holds(shared.value, batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy())
+            for _, _, data, offsets in text_slices(batch.column(2).filter(pa.array(wanted))):
+                yield pa.RecordBatch.from_arrays(compute(data, offsets), names=["set_id", "grams"])
+    return (documents.select(*places(F.xxhash64("doc_id"), members), F.col("text").cast("binary")).toDF("block", "bits", "text")
+            .mapInArrow(run, "set_id binary, grams binary"))
+
+
 def _in_blocks(rows: DataFrame, key: str, blocks: Column) -> DataFrame:
     """Copy each row into every pair of blocks that its own block is part of; ``task`` numbers the pairs."""
     own = F.pmod(F.xxhash64("set_id"), "blocks")
@@ -161,14 +178,16 @@ def _link_points(percent: int) -> Callable[[pa.Table], np.ndarray]:
 
 def _link_exactly(percent: int) -> Callable[[pa.Table], np.ndarray]:
     def link(table: pa.Table) -> np.ndarray:
-        sets = [np.frombuffer(x, np.uint64) for x in table.column(2).to_pylist()]
-        sizes = np.array([len(x) for x in sets])
+        # The sets stay in Arrow's buffer: a copy of a large cluster would take much of a worker's memory.
+        _, _, data, offsets = next(text_slices(table.column(2), table.nbytes))
+        grams, ends = data.view(np.uint64), offsets // 8
+        sets, sizes = [grams[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], np.diff(ends)
 
         def similar(a: int, b: int) -> bool:
             both = np.concatenate((sets[a], sets[b]))
             both.sort(kind="stable")
             return int((both[1:] == both[:-1]).sum()) >= least_overlap(len(sets[a]), len(sets[b]), percent)
-        return link_sets(count_vectors(np.concatenate(sets), sizes), sizes, percent, similar)
+        return link_sets(count_vectors(grams, sizes), sizes, percent, similar)
     return link
 
 
@@ -200,9 +219,8 @@ def link_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .join(firsts, "set_id").checkpoint())
     sizes = members.groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
     wanted = members.join(sizes, "cluster").select("set_id", "cluster", "total")
-    possible = source.filter(may_contain(build_filter(members.select(F.xxhash64("first_id").alias("hash"))), source, F.xxhash64("doc_id")))
-    sets = (with_text_columns(possible, "text", [StructField("set_id", BinaryType()), StructField("grams", BinaryType())], lambda: _sets(words))
-            .select("set_id", "grams").dropDuplicates(["set_id"]).join(wanted, "set_id"))
+    holders = build_filter(members.select(F.xxhash64("first_id").alias("hash")))
+    sets = _sets_of_members(source, holders, words).dropDuplicates(["set_id"]).join(wanted, "set_id")
     dealt = _in_blocks(sets, "cluster", F.ceil(F.col("total") / BLOCK_SHINGLES)).select("task", "set_id", "grams")
     linked = connected_components(_link_tasks(dealt, _link_exactly(percent))).toDF("set_id", "component")
 

@@ -4,10 +4,12 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
 
 from ledgerline.llm import count_tree, ngram_join
+from ledgerline.llm.bloom import build_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +81,18 @@ def test_tree_finds_every_similar_set():
         found, _ = tree.search(points[i], int(sizes[i]), 85, lambda level, nodes: nodes)
         similar = {j for j in range(400) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))}
         assert similar <= set(tree.order[found].tolist())
+
+
+def test_sets_of_members_take_one_python_worker(spark):
+    texts = spark.createDataFrame([(1, "one two three four five"), (2, "six seven eight nine"), (None, None)], "doc_id long, text string")
+    members = build_filter(spark.range(1, 2).select(F.xxhash64("id").alias("hash")))
+    found = ngram_join._sets_of_members(texts, members, 4)
+    assert [len(row["grams"]) // 8 for row in found.collect()] == [2]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Python") == 0
+
+
+def test_points_of_many_sets():
+    counts = np.array([3, 0, 2] * count_tree.SETS_COUNTED)
+    tokens = np.arange(counts.sum(), dtype=np.uint64) << np.uint64(56)
+    points = count_tree.count_vectors(tokens, counts)
+    assert (points.sum(axis=1) == counts).all() and points[-1].nonzero()[0].tolist() == sorted(int(t >> np.uint64(56)) for t in tokens[-2:])
