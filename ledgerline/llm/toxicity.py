@@ -10,12 +10,16 @@ Words are runs of letters and digits, A-Z taken as a-z.
 4. For each language, the threshold that separates labelled texts best becomes part of the model.
    The probability itself comes from the text alone.
 
-The model is fitted on at most ``TRAINING_ROWS`` labelled texts of at most ``TRAINING_BYTES`` bytes each and has a fixed
-size, so it can be sent to every task.  Scoring is a map over the documents that reads every text to its end.
+Learning starts on ``STARTING_TEXTS`` texts at most, gone over many times.  Then every labelled text is learned from once:
+tasks go on from that start with their share of the texts, and the mean of their changes is the model.  Each text is scored
+before it is learned from, and these scores set the thresholds.  The model has a fixed size, so it can be sent to every task.
+Scoring is a map over the documents that reads every text to its end.
 """
 
 from __future__ import annotations
 
+import copy
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -27,19 +31,25 @@ from pyspark.sql.types import DoubleType, StructField
 from ledgerline.llm.quality_classifier import held_out
 from ledgerline.llm.text_columns import with_text_columns
 from ledgerline.llm.words import FOLD, mix, split_words, text_slices
-
-TRAINING_ROWS = 8_000
-TRAINING_BYTES = 20_000
+from ledgerline.operators import joins
+from ledgerline.session import ensure_checkpoint_dir
+
+STARTING_TEXTS = 8_000
+STARTING_BYTES = 20_000
+#: About so many texts are learned from in one task.
+TASK_TEXTS = 10_000
+BATCH = 32
 ROWS = 1 << 16
 SIZE = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 12
 #: A single odd word can stand in a clean text, so the network also sees the second and third largest values.
 HIGHEST = 3
-#: Training goes over the sample until it has taken so many texts, so that small samples are learned as well as large ones.
+#: The start goes over its texts until it has taken so many texts, so that small samples are learned as well as large ones.
 TEXTS_TAKEN = 48_000
 MOST_PASSES = 200
-#: Each pass over the sample takes at most so many texts of the commoner label for each text of the other.
+#: Each pass at the start takes at most so many texts of the commoner label for each text of the other.  Later, when all are
+#: taken, the commoner ones weigh as much less.
 COMMONER = 3
 #: Texts with a score of at least this are taken for toxic where no language says otherwise.
 THRESHOLD = 0.5
@@ -140,54 +150,75 @@ class Steps:
         self.weights[rows] -= self.rate * total / np.sqrt(self.seen[rows])
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, taken: int = TEXTS_TAKEN, batch: int = 32) -> Model:
-    """Fit a model on the word rows of some texts and their labels (0 or 1)."""
+class Learner:
+    """A model and how far each of its weights has moved, so that learning can go on in another place."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.vectors, self.bias = Steps(model.vectors, 0.05), Steps(model.bias, 0.02)
+        self.out, self.out_bias = Steps(model.out, 0.05), Steps(model.out_bias, 0.05)
+        self.filters = [Steps(weights, 0.02) for weights in model.filters]
+
+    def parts(self) -> list[np.ndarray]:
+        """All weights, the word vectors in several pieces."""
+        model = self.model
+        return [*np.array_split(model.vectors, 16), *model.filters, model.bias, model.out, model.out_bias]
+
+    def learn(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, random: np.random.Generator,
+              weights: np.ndarray | float = 1.0) -> np.ndarray:
+        """Learn from a few texts; returns their logits as they were before."""
+        model = self.model
+        pooled, where = model.pool(rows, counts)
+        before = pooled.reshape(len(counts), -1) @ model.out + model.out_bias
+        # Filters are left out at random, so that no single one decides.
+        kept = ((random.random(pooled.shape[:2]) < 0.7) / 0.7).astype(np.float32)[:, :, None]
+        seen = (pooled * kept).reshape(len(counts), -1)
+        error = (weights * (_probability(seen @ model.out + model.out_bias) - labels) / len(counts)).astype(np.float32)
+        back = (error[:, None] * model.out).reshape(pooled.shape) * kept * (where >= 0)
+        self.out.move(seen.T @ error + np.float32(1e-5) * model.out)
+        self.out_bias.move(error.sum(keepdims=True))
+        self.bias.move(back.sum(axis=(0, 2)))
+        touched, slopes = [], []
+        for number, (width, steps) in enumerate(zip(WIDTHS, self.filters, strict=True)):
+            columns = slice(number * FILTERS, (number + 1) * FILTERS)
+            used = np.nonzero(back[:, columns])
+            slope, at, column = back[:, columns][used], where[:, columns][used], used[1]
+            change = np.zeros_like(steps.weights)
+            for place in range(width):
+                pieces = rows[at + place]
+                np.add.at(change[place].T, column, model.vectors[pieces].sum(axis=1) * slope[:, None])
+                touched.append(pieces.ravel())
+                slopes.append(np.repeat(steps.weights[place].T[column] * slope[:, None], pieces.shape[1], axis=0))
+            steps.move(change)
+        self.vectors.move_rows(np.concatenate(touched), np.concatenate(slopes))
+        return before
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, taken: int = TEXTS_TAKEN, learner: Learner | None = None) -> Model:
+    """Fit a model on the word rows of some texts and their labels (0 or 1), as if both labels were about as common."""
     random = np.random.default_rng(0)
-    model = new_model(random)
+    learner = learner or Learner(new_model(random))
     if not len(texts):
-        return model
-    vectors, bias, out, out_bias = (Steps(model.vectors, 0.05), Steps(model.bias, 0.02), Steps(model.out, 0.05), Steps(model.out_bias, 0.05))
-    filters = [Steps(weights, 0.02) for weights in model.filters]
+        return learner.model
     toxic, clean = np.flatnonzero(labels > 0), np.flatnonzero(labels <= 0)
     most = COMMONER * max(1, min(len(toxic), len(clean)))
     for _ in range(min(MOST_PASSES, -(-taken // (min(len(toxic), most) + min(len(clean), most))))):
         order = random.permutation(np.concatenate([random.permutation(x)[:most] for x in (toxic, clean)]))
-        for start in range(0, len(order), batch):
-            chosen = order[start:start + batch]
-            rows, counts = np.concatenate([texts[i] for i in chosen]), np.array([len(texts[i]) for i in chosen])
-            pooled, where = model.pool(rows, counts)
-            # Filters are left out at random, so that no single one decides.
-            kept = ((random.random(pooled.shape[:2]) < 0.7) / 0.7).astype(np.float32)[:, :, None]
-            seen = (pooled * kept).reshape(len(chosen), -1)
-            error = ((_probability(seen @ model.out + model.out_bias) - labels[chosen]) / len(chosen)).astype(np.float32)
-            back = (error[:, None] * model.out).reshape(pooled.shape) * kept * (where >= 0)
-            out.move(seen.T @ error + np.float32(1e-5) * model.out)
-            out_bias.move(error.sum(keepdims=True))
-            bias.move(back.sum(axis=(0, 2)))
-            touched, slopes = [], []
-            for number, (width, steps) in enumerate(zip(WIDTHS, filters, strict=True)):
-                columns = slice(number * FILTERS, (number + 1) * FILTERS)
-                used = np.nonzero(back[:, columns])
-                slope, at, column = back[:, columns][used], where[:, columns][used], used[1]
-                change = np.zeros_like(steps.weights)
-                for place in range(width):
-                    pieces = rows[at + place]
-                    np.add.at(change[place].T, column, model.vectors[pieces].sum(axis=1) * slope[:, None])
-                    touched.append(pieces.ravel())
-                    slopes.append(np.repeat(steps.weights[place].T[column] * slope[:, None], pieces.shape[1], axis=0))
-                steps.move(change)
-            vectors.move_rows(np.concatenate(touched), np.concatenate(slopes))
-    # The passes saw more texts of the rarer label than there are, which this undoes.
-    if len(toxic) and len(clean):
-        model.out_bias += np.log(len(toxic) / min(len(toxic), most)) - np.log(len(clean) / min(len(clean), most))
-    return model
-
-
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the best F1 measure: halfway between the lowest score taken for toxic and the next lower one."""
+        for start in range(0, len(order), BATCH):
+            chosen = order[start:start + BATCH]
+            learner.learn(np.concatenate([texts[i] for i in chosen]), np.array([len(texts[i]) for i in chosen]), labels[chosen], random)
+    return learner.model
+
+
+def best_threshold(scores: np.ndarray, labels: np.ndarray, texts: np.ndarray | int = 1) -> float:
+    """The threshold with the best F1 measure: halfway between the lowest score taken for toxic and the next lower one.
+
+    ``texts`` says how many texts each score and label stand for.
+    """
     order = np.argsort(-scores, kind="stable")
-    found = np.cumsum(labels[order])
-    measure = 2 * found / (np.arange(1, len(order) + 1) + labels.sum())
+    texts = np.broadcast_to(texts, len(order))[order]
+    found = np.cumsum(labels[order] * texts)
+    measure = 2 * found / (np.cumsum(texts) + found[-1])
     ordered = np.append(scores[order], 0.0)
     measure[ordered[:-1] == ordered[1:]] = -1  # equal scores stay together
     last = int(measure.argmax())
@@ -195,17 +226,19 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(examples: DataFrame, text: str = "text", label: str = "toxic", language: str | None = "lang",
-          rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model on at most ``rows`` labelled texts, chosen by a hash of the text.
+          rows: int = STARTING_TEXTS) -> Model:
+    """Fit a model on all labelled texts; learning starts on ``rows`` of them, chosen by a hash of the text.
 
-    Rows without a label and texts over ``TRAINING_BYTES`` bytes are skipped; NULL texts count as empty.  A tenth of
-    the sample is kept back to set each language's threshold.  Without any label every text scores 0.5.
+    Rows without a label are skipped; NULL texts count as empty.  The start leaves out a tenth of the texts and those over
+    ``STARTING_BYTES`` bytes.  Each language's threshold comes from all texts that were not part of the start.
+    Without any label every text scores 0.5.
     """
-    content = F.coalesce(text, F.lit("")).cast("binary")
-    sample = (examples.filter(F.col(label).isNotNull() & (F.octet_length(content) <= TRAINING_BYTES))
-              .select(content.alias("text"), F.col(label).cast("int").alias("label"),
-                      (F.col(language).cast("string") if language else F.lit(None).cast("string")).alias("language"))
-              .orderBy(F.xxhash64("text"), "label", "language").limit(rows))
+    ensure_checkpoint_dir(examples.sparkSession)
+    labelled = (examples.filter(F.col(label).isNotNull())
+                .select(F.coalesce(text, F.lit("")).cast("binary").alias("text"), F.col(label).cast("int").alias("label"),
+                        (F.col(language).cast("string") if language else F.lit(None).cast("string")).alias("language"))
+                .withColumn("hash", F.xxhash64("text")))
+    early = (F.octet_length("text") <= STARTING_BYTES) & (F.pmod("hash", F.lit(10)) != 0)
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,19 +248,73 @@ def train(examples: DataFrame, text: str = "text", label: str = "toxic", languag
                 ends = np.cumsum(counts) * 4 * found.shape[1]
                 cut = [content[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(cut, pa.binary()), *(batch.column(i).slice(first, last - first) for i in (1, 2))],
-                                                 names=["words", "label", "language"])
-    table = sample.mapInArrow(hash_words, "words binary, label int, language string").toArrow()
-    texts = [np.frombuffer(words, "<i4").reshape(-1, len(_STEMS) + 1) for words in table["words"].to_pylist()]
-    labels, languages = table["label"].to_numpy().astype(np.float32), np.array(table["language"].to_pylist(), object)
-    kept_back = np.arange(len(texts)) % 10 == 0 if len(texts) >= 10 * LEAST_TEXTS else np.zeros(len(texts), bool)
-    model = fit([x for x, back in zip(texts, kept_back, strict=True) if not back], labels[~kept_back])
-    scores = np.array([model.scores(x, np.array([len(x)]))[0] for x, back in zip(texts, kept_back, strict=True) if back])
-    for name in {x for x in languages[kept_back] if x is not None}:
-        same = languages[kept_back] == name
-        toxic = labels[kept_back][same]
-        if len(toxic) >= LEAST_TEXTS and LEAST_TOXIC <= toxic.sum() < len(toxic):
-            model.thresholds[name] = best_threshold(scores[same], toxic)
-    return model
+                                                 names=["words", "label", "hash"])
+    start = labelled.filter(early).select("text", "label", "hash").orderBy("hash", "label").limit(rows)
+    table = start.mapInArrow(hash_words, "words binary, label int, hash long").toArrow()
+    learner = Learner(new_model(np.random.default_rng(0)))
+    fit([np.frombuffer(words, "<i4").reshape(-1, len(_STEMS) + 1) for words in table["words"].to_pylist()],
+        table["label"].to_numpy().astype(np.float32), learner=learner)
+    last = max(table["hash"].to_pylist(), default=None)
+    return learn_all(labelled.withColumn("early", early & (F.col("hash") <= last) if last is not None else F.lit(False)), learner)
+
+
+def learn_all(labelled: DataFrame, learner: Learner) -> Model:
+    """Go on learning from every row of ``text``, ``label`` and ``language``; rows that are ``early`` set no threshold."""
+    number = {bool(toxic): count for toxic, count in labelled.groupBy(F.col("label") > 0).count().collect()}
+    toxic, clean = number.get(True, 0), number.get(False, 0)
+    if not toxic + clean:
+        return learner.model
+    most = COMMONER * max(1, min(toxic, clean))
+    weights = np.array([min(1, most / max(clean, 1)), min(1, most / max(toxic, 1))])
+    # The weights make the rarer label seem more frequent than it is, which this undoes.
+    shift = np.float32(np.log(weights[0] / weights[1])) if toxic and clean else np.float32(0)
+    shared = labelled.sparkSession.sparkContext.broadcast(learner)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, random, scored = copy.deepcopy(shared.value), np.random.default_rng(0), Counter()
+        for batch in batches:
+            labels, early = batch.column(1).to_numpy() > 0, batch.column(3).to_numpy(zero_copy_only=False)
+            languages = batch.column(2).to_pylist()
+            for first, last, data, offsets in text_slices(batch.column(0)):
+                for start in range(first, last, BATCH):
+                    end = min(start + BATCH, last)
+                    ends = offsets[start - first:end - first + 1]
+                    rows, counts = word_rows(data[ends[0]:ends[-1]], ends - ends[0])
+                    truth = labels[start:end].astype(np.int64)
+                    before = own.learn(rows, counts, truth, random, weights[truth])
+                    scores = np.rint(1000 * _probability(before + shift)).astype(int).tolist()
+                    scored.update(x for x, known in zip(zip(languages[start:end], scores, truth.tolist()), early[start:end]) if not known)
+        changes = [(new - old).tobytes() for new, old in zip(own.parts(), shared.value.parts(), strict=True)]
+        yield pa.RecordBatch.from_pylist(
+            [{"part": i, "change": x} for i, x in enumerate(changes)]
+            + [{"language": k[0], "score": k[1], "label": k[2], "texts": n} for k, n in scored.items()],
+            pa.schema([("part", pa.int32()), ("change", pa.binary()), ("language", pa.string()), ("score", pa.int32()), ("label", pa.int32()),
+                       ("texts", pa.int64())]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, change in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                values = np.frombuffer(change.as_buffer(), np.float32)
+                totals.setdefault(part, np.zeros((2, len(values)), np.float32))
+                totals[part] += np.stack((values, values != 0))
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([x.tobytes() for x in totals.values()], pa.binary())],
+                                         names=["part", "total"])
+
+    learned = (labelled.select("text", "label", "language", "early").coalesce(-(-(toxic + clean) // TASK_TEXTS))
+               .mapInArrow(learn, "part int, change binary, language string, score int, label int, texts long").checkpoint())
+    parts = learner.parts()
+    for row in learned.filter("part IS NOT NULL").select("part", "change").repartition("part").mapInArrow(add_up, "part int, total binary").collect():
+        change, tasks = np.frombuffer(row["total"], np.float32).reshape(2, *parts[row["part"]].shape)
+        # A word's vector is changed only by tasks that met the word, so only they count.
+        parts[row["part"]] += change / np.maximum(tasks, 1)
+    learner.model.out_bias += shift
+    counted = learned.filter("language IS NOT NULL").groupBy("language", "score", "label").agg(F.sum("texts").alias("texts")).toPandas()
+    for name, same in counted.groupby("language"):
+        found = int(same["texts"][same["label"] > 0].sum())
+        if same["texts"].sum() >= LEAST_TEXTS and LEAST_TOXIC <= found < same["texts"].sum():
+            learner.model.thresholds[name] = best_threshold(same["score"].to_numpy() / 1000, same["label"].to_numpy(), same["texts"].to_numpy())
+    return learner.model
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -254,8 +341,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = (spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out() & F.col("toxic").isNotNull())
-              .select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_ROWS))
-    model = train(documents.join(F.broadcast(labels), "doc_id"))
+              .select(F.col("doc_id").alias("_labelled"), "toxic").distinct())
+    model = train(joins.balanced_join(documents, labels, ["doc_id"], ["_labelled"], "inner"))
     return (score(documents, model)
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
                     is_toxic(model).alias("toxic")))

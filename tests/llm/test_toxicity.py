@@ -44,3 +44,16 @@ def test_threshold_of_a_language(spark):
     model.thresholds["de"] = 0.3
     rows = spark.createDataFrame([(0.4, "de"), (0.4, "en"), (0.6, None)], "score double, lang string")
     assert [r[0] for r in rows.select(toxicity.is_toxic(model)).collect()] == [True, False, True]
+
+
+def test_learns_from_every_labelled_text(spark):
+    # Invented texts: the made-up insult "zwurbel" stands only in texts that the start leaves out.
+    rows = [(f"the name{i} of the house was old and they liked it", 0) for i in range(400)]
+    rows += [(f"the name{i} is a grumblo and they said so", 1) for i in range(100)]
+    late = [(f"the name{i} is a zwurbel and they said so " + "and then " * 3_000, 1) for i in range(100)]
+    documents = spark.createDataFrame(rows + late, "text string, toxic int")
+    assert min(len(text) for text, _ in late) > toxicity.STARTING_BYTES
+    model = toxicity.train(documents, language=None)
+    new = spark.createDataFrame([("the other is a zwurbel and they said so",), ("the other was old and they liked it",)], "text string")
+    high, low = [r["score"] for r in toxicity.score(new, model).collect()]
+    assert high > 0.5 > low
