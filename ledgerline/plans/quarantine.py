@@ -33,7 +33,7 @@ def split_extracts(source: ex.Extracts, folder: str) -> None:
         judged = source.read(table).withColumn("reasons", reasons(table))
         kind = F.when(F.size("reasons") > 0, "quarantine").otherwise("clean")
         judged.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{folder}/{table}")
-    with ThreadPoolExecutor(max_workers=len(ex.TABLES)) as pool:
+    with session.open_partitions(source.spark, 2), ThreadPoolExecutor(max_workers=len(ex.TABLES)) as pool:
         list(pool.map(split, ex.TABLES))
 
 

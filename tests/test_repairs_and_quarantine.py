@@ -4,6 +4,7 @@ from collections import Counter
 
 import oracle
 
+from ledgerline import session
 from ledgerline.plans import checks, jobs, key_repairs, quarantine
 from ledgerline.sources import extracts as ex
 
@@ -34,3 +35,16 @@ def test_setup_keeps_loaded_rows_and_adds_missing_tables(spark):
         raw = ex.Extracts(spark, source).read(table)
         assert got["bronze", table] == (raw.columns, raw.count())
         assert got["silver", table][1] == 0 and got["silver", table][0][-1] == "dwh_create_date"
+
+
+def test_rows_are_not_sorted_for_a_few_folders(spark, scratch):
+    spark.sql(f"CREATE TABLE two_kinds (id BIGINT, kind STRING) USING parquet PARTITIONED BY (kind) LOCATION '{scratch}/kinds'")
+    try:
+        def plan():
+            return spark.sql("EXPLAIN INSERT INTO two_kinds SELECT id, CAST(id % 2 AS STRING) FROM range(10)").first()[0]
+        assert "Sort [" in plan()
+        with session.open_partitions(spark, 2):
+            assert "Sort [" not in plan()
+        assert "Sort [" in plan()
+    finally:
+        spark.sql("DROP TABLE two_kinds")
