@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.functions.dates import month_start
-from ledgerline.operators import ordering
+from ledgerline.operators import ordering, skew
 from ledgerline.plans import sql_parts as _sp
 from ledgerline.plans.model import SalesWarehouse
 
@@ -45,7 +45,7 @@ def sales_with_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     ``known_lines``, ``sales_amount`` and ``quantity`` cover lines with both an amount and a quantity.
     """
     known = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
-    daily = (sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt")
+    daily = (skew.deal_by(sales, ["sls_prd_key", "sls_order_dt"]).where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt")
              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(known).alias("known_lines"),
                   F.sum(F.when(known, F.col("sls_sales"))).alias("sales_amount"), F.sum(F.when(known, F.col("sls_quantity"))).alias("quantity")))
     started = Window.partitionBy("prd_key").orderBy("_from")
