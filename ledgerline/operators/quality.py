@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.functions import text
+from ledgerline.operators import skew
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str], count_col: str = "row_count") -> DataFrame:
@@ -86,7 +87,7 @@ def check_accepted_values(df: DataFrame, col: str, allowed: Sequence[str],
 
 def duplicate_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows that occur more than once (NULL equals NULL), with counts."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    return (skew.deal_by(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > 1))
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerline import settings
+from ledgerline.operators import quality
 from ledgerline.plans import planning
 
 
@@ -21,6 +22,13 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, small_tasks):
+    rows = [(i, str(i)) for i in range(1990)] + [(None, "x")] * 7 + [(5, None)] * 2 + [(5, "5")]
+    found = quality.duplicate_rows(spark.createDataFrame(rows, "a int, b string"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, "x", 7), (5, None, 2), (5, "5", 2)], key=str)
+    assert ", 200), REPARTITION_BY_NUM" in plan(found)
+
+
 def test_daily_sales_are_added_up_in_tasks_of_bounded_size(spark, small_tasks):
     day = dt.date(2013, 1, 1)
     sales = spark.createDataFrame([(str(i % 1000), day, 2, 1) for i in range(2000)],
