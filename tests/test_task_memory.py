@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline import settings
 from ledgerline.operators import quality
-from ledgerline.plans import planning
+from ledgerline.plans import gold, planning
 
 
 @pytest.fixture()
@@ -37,3 +37,18 @@ def test_daily_sales_are_added_up_in_tasks_of_bounded_size(spark, small_tasks):
     daily = planning.sales_with_version(sales, products)
     assert daily.where("lines = 2 AND sales_amount = 4").count() == 1000
     assert ", 200), REPARTITION_BY_NUM" in plan(daily)
+
+
+def test_lines_are_not_shuffled_by_customer_for_a_report_by_product(spark, small_tasks):
+    sales = spark.createDataFrame([("o", "p", c, None, None, None, 2, 1, 2) for c in [*range(30), None, 99]],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+                                  "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    # Customer 3 has three dimension rows, so its line counts three times.
+    customers = spark.createDataFrame(list(enumerate([*range(30), 3, 3])), "customer_key long, customer_id long")
+    products = spark.createDataFrame([(1, "p", "Bikes")], "product_key long, product_number string, category string")
+    fact = gold.fact_by_product(sales, products, customers, ("category",))
+    whole = gold.fact_with_attributes(sales, products, customers, ("category",)).drop("customer_key")
+    assert fact.columns == whole.columns and fact.count() == 34
+    assert fact.exceptAll(whole).isEmpty() and whole.exceptAll(fact).isEmpty()
+    lines = plan(fact).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in lines and "SortMergeJoin" not in lines
