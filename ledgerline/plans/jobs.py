@@ -141,9 +141,8 @@ def normalized_sales_extract(raw_sales: DataFrame) -> DataFrame:
 
 def normalized_customer_extract(raw_customers: DataFrame) -> DataFrame:
     """The customer extract with its create date rewritten as ISO text."""
-    dtype = raw_customers.schema["cst_create_date"].dataType
-    return raw_customers.withColumn(
-        "cst_create_date", F.date_format(dates.customer_date("cst_create_date", dtype), "yyyy-MM-dd"))
+    dated = dates.parse_text_dates(raw_customers, {"cst_create_date": dates.day_first_or_iso_date})
+    return dated.withColumn("cst_create_date", F.date_format("cst_create_date", "yyyy-MM-dd"))
 
 
 def rewrite_extract_dates(spark: SparkSession, source_dir: str, target_dir: str,

@@ -83,3 +83,11 @@ def test_prefer_master(spark):
     df = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None)], "m string, f string")
     out = cleanse.prefer_master(df, "m", "f")
     assert [r[0] for r in out.collect()] == ["Male", "Female", "n/a"]
+
+
+def test_order_dates_are_read_without_a_date_format(spark):
+    texts = {"20130105": "2013-01-05", "2013-01-05": "2013-01-05", "\t20130105 ": "2013-01-05", "00010101": "0001-01-01", "20130230": None,
+             "2013-02-30": None, "2013-1-005": None, "20130-1-05": None, "2013010 ": None, "+2013105": None, "epoch": None, "null": None, None: None}
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select("t", dates.sales_date("t").cast("string").alias("day"))
+    assert dict(map(tuple, read.collect())) == texts
+    assert "gettimestamp" not in read._jdf.queryExecution().optimizedPlan().toString()
