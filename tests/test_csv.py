@@ -52,3 +52,14 @@ def test_malformed_rows_fail(spark, scratch, row):
 
 def test_empty_files(spark, scratch):
     assert csv.read_typed_csv(spark, write(os.path.join(scratch, "head.csv"), "id,note,name\n"), SCHEMA).collect() == []
+
+
+def test_quotes_are_counted_without_a_pattern(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "quoted")
+    rows = [("a", 'say "x"'), ("b", ""), ("c", None)]
+    csv.write_csv(spark.createDataFrame(rows, "k string, t string"), path)
+
+    def refused(*_):
+        raise AssertionError("a pattern was used")
+    monkeypatch.setattr(csv.F, "regexp_replace", refused)
+    assert sorted(map(tuple, csv.read_csv_text(spark, path, ["k", "t"]).collect())) == rows
