@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerline import settings
-from ledgerline.operators import quality
+from ledgerline.operators import quality, skew
 from ledgerline.plans import gold, planning
 
 
@@ -52,3 +52,10 @@ def test_lines_are_not_shuffled_by_customer_for_a_report_by_product(spark, small
     assert fact.exceptAll(whole).isEmpty() and whole.exceptAll(fact).isEmpty()
     lines = plan(fact).split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in lines and "SortMergeJoin" not in lines
+
+
+def test_keys_are_counted_one_by_one_only_where_one_may_be_hot(spark):
+    rows = spark.createDataFrame([(i, "a") for i in range(300)] + [(7, "b")] * 40 + [(None, "c")] * 50, "id long, t string")
+    assert sorted(map(tuple, skew.hot_keys(rows, ["id"], 30).collect()), key=str) == [(7, 41), (None, 50)]
+    none = skew.hot_keys(rows, ["id"], 60)
+    assert none.isEmpty() and "Aggregate" not in plan(none)
